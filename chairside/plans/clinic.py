@@ -189,3 +189,91 @@ def dim_visit_details(spark, source_dir: str) -> DataFrame:
     """Detail table after every daily load of the span, each loaded after that day's fact."""
     src = ClinicSource(spark, source_dir)
     return detail_history(snapshots(src, "visit_details"), fact_history(src))
+
+
+# -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------
+# Written independently of the Spark plans above, as a check of what they compute.
+
+SNAPSHOT_SPAN = "extracted_on BETWEEN DATE '2025-03-02' AND DATE '2025-03-31'"
+
+RAW_DENTISTS_SQL = f"""
+SELECT DISTINCT CAST(dentist_id AS INTEGER) AS dentist_id, first_name || ' ' || last_name AS full_name,
+       licence, workdays, shift, extracted_on AS load_date
+FROM (SELECT DISTINCT * FROM dentist_extracts WHERE {SNAPSHOT_SPAN})
+"""
+
+RAW_PATIENTS_SQL = f"""
+SELECT patient_id, complaint, first_name || ' ' || last_name AS fullname, date_of_birth, address, phone,
+       extracted_on AS load_date
+FROM (SELECT DISTINCT * FROM patient_extracts WHERE {SNAPSHOT_SPAN})
+"""
+
+RAW_VISITS_SQL = f"""
+SELECT DISTINCT visit_id, patient_id, dentist_id, cost, payment_method, visit_day, visit_date, extracted_on AS load_date
+FROM visit_extracts WHERE {SNAPSHOT_SPAN}
+"""
+
+RAW_VISIT_DETAILS_SQL = f"""
+SELECT DISTINCT visit_id, diagnose, treatment, CAST(follow_up_required AS INTEGER) AS follow_up_required, note,
+       extracted_on AS load_date
+FROM detail_extracts WHERE {SNAPSHOT_SPAN}
+"""
+
+# Versions: rows whose tracked values differ from the key's previous snapshot row.
+DIM_DENTISTS_SQL = f"""
+WITH s AS ({RAW_DENTISTS_SQL}),
+m AS (
+  SELECT *, lag(full_name) OVER w AS p1, lag(licence) OVER w AS p2, lag(workdays) OVER w AS p3,
+         lag(shift) OVER w AS p4, row_number() OVER w AS n
+  FROM s WINDOW w AS (PARTITION BY dentist_id ORDER BY load_date)
+),
+v AS (
+  SELECT dentist_id, full_name, licence, workdays, shift, load_date FROM m
+  WHERE n = 1 OR full_name IS DISTINCT FROM p1 OR licence IS DISTINCT FROM p2
+     OR workdays IS DISTINCT FROM p3 OR shift IS DISTINCT FROM p4
+)
+SELECT *, lead(load_date) OVER (PARTITION BY dentist_id ORDER BY load_date) AS end_date,
+       CASE WHEN lead(load_date) OVER (PARTITION BY dentist_id ORDER BY load_date) IS NULL THEN 1 ELSE 0 END AS is_active
+FROM v
+"""
+
+DIM_PATIENTS_SQL = f"""
+WITH s AS ({RAW_PATIENTS_SQL}),
+m AS (
+  SELECT *, lag(complaint) OVER w AS p1, lag(fullname) OVER w AS p2, lag(date_of_birth) OVER w AS p3,
+         lag(address) OVER w AS p4, lag(phone) OVER w AS p5, row_number() OVER w AS n
+  FROM s WINDOW w AS (PARTITION BY patient_id ORDER BY load_date)
+),
+v AS (
+  SELECT patient_id, complaint, fullname, date_of_birth, address, phone, load_date FROM m
+  WHERE n = 1 OR complaint IS DISTINCT FROM p1 OR fullname IS DISTINCT FROM p2
+     OR date_of_birth IS DISTINCT FROM p3 OR address IS DISTINCT FROM p4 OR phone IS DISTINCT FROM p5
+)
+SELECT *, lead(load_date) OVER (PARTITION BY patient_id ORDER BY load_date) AS end_date,
+       CASE WHEN lead(load_date) OVER (PARTITION BY patient_id ORDER BY load_date) IS NULL THEN 1 ELSE 0 END AS is_active
+FROM v
+"""
+
+# A fact value is stored on the first load day that offers it.
+FACT_VISITS_SQL = f"""
+SELECT visit_id, patient_id, dentist_id, cost, payment_method, visit_day, visit_date, min(load_date) AS load_date
+FROM ({RAW_VISITS_SQL}) s
+WHERE visit_date = load_date - 1
+GROUP BY ALL
+"""
+
+FACT_VISITS_LOOKBACK_SQL = f"""
+SELECT visit_id, patient_id, dentist_id, cost, payment_method, visit_day, visit_date, min(load_date) AS load_date
+FROM ({RAW_VISITS_SQL}) s
+WHERE visit_date BETWEEN load_date - 4 AND load_date - 1
+GROUP BY ALL
+"""
+
+DIM_VISIT_DETAILS_SQL = f"""
+WITH f AS (SELECT visit_id, min(load_date) AS fact_from FROM ({FACT_VISITS_SQL}) x GROUP BY visit_id),
+c AS (
+  SELECT d.* FROM ({RAW_VISIT_DETAILS_SQL}) d JOIN f ON d.visit_id = f.visit_id WHERE d.load_date >= f.fact_from
+)
+SELECT visit_id, diagnose, treatment, follow_up_required, min({{'d': load_date, 'n': note}}).n AS note, min(load_date) AS load_date
+FROM c GROUP BY visit_id, diagnose, treatment, follow_up_required
+"""

@@ -318,3 +318,47 @@ def resume_daily_load_job(spark: SparkSession, source_dir: str, load_date=LAST_E
     day = as_date(load_date)
     backfill(src, wh, FIRST_EXTRACT_DAY, day - dt.timedelta(days=1))
     return resume_after_stop(src, wh, day, stop_after)
+
+
+# -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------
+# Written independently of the Spark plans above, as a check of what they compute.
+
+STAGE_SOURCES_SQL = """
+SELECT 'dentists' AS table_name, count(*) AS row_count FROM (SELECT DISTINCT * FROM dentist_extracts WHERE extracted_on = DATE '2025-03-31')
+UNION ALL SELECT 'patients', count(*) FROM (SELECT DISTINCT * FROM patient_extracts WHERE extracted_on = DATE '2025-03-31')
+UNION ALL SELECT 'visits', count(*) FROM (SELECT DISTINCT * FROM visit_extracts WHERE extracted_on = DATE '2025-03-31')
+UNION ALL SELECT 'visit_details', count(*) FROM (SELECT DISTINCT * FROM detail_extracts WHERE extracted_on = DATE '2025-03-31')
+"""
+
+
+def _warehouse_stats_sql(per_day: bool) -> str:
+    from chairside.plans.clinic import DIM_DENTISTS_SQL, DIM_PATIENTS_SQL, DIM_VISIT_DETAILS_SQL, FACT_VISITS_SQL
+
+    tables = (
+        ("dim_dentists", DIM_DENTISTS_SQL, True),
+        ("dim_patients", DIM_PATIENTS_SQL, True),
+        ("fact_visits", FACT_VISITS_SQL, False),
+        ("dim_visit_details", DIM_VISIT_DETAILS_SQL, False),
+    )
+    parts = []
+    for name, sql, history in tables:
+        if per_day:
+            closed = f"(SELECT count(*) FROM ({sql}) t WHERE t.end_date = d.day)" if history else "0"
+            parts.append(
+                f"""SELECT '{name}' AS table_name, d.day AS load_date,
+                    (SELECT count(*) FROM ({sql}) t WHERE t.load_date = d.day) AS rows_added,
+                    CAST({closed} AS BIGINT) AS rows_closed
+                    FROM (SELECT CAST(x AS DATE) AS day
+                          FROM generate_series(DATE '2025-03-02', DATE '2025-03-31', INTERVAL 1 DAY) g(x)) d"""
+            )
+        else:
+            end_ = "count(*) FILTER (WHERE end_date = DATE '2025-03-31')" if history else "0"
+            parts.append(
+                f"""SELECT '{name}' AS table_name, count(*) FILTER (WHERE load_date = DATE '2025-03-31') AS rows_added,
+                    CAST({end_} AS BIGINT) AS rows_closed, count(*) AS rows_total FROM ({sql}) t"""
+            )
+    return " UNION ALL ".join(parts)
+
+
+BACKFILL_SQL = _warehouse_stats_sql(per_day=True)
+RUN_DAILY_SQL = _warehouse_stats_sql(per_day=False)

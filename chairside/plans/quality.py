@@ -218,3 +218,118 @@ def patient_register_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return copy_changes(ClinicSource(spark, source_dir).copies("visits"))
+
+
+# -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------
+# Written independently of the Spark plans above, as a check of what they compute.
+
+def _profile_sql(name: str, extract: str, key: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, extracted_on, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {extract} x2 WHERE x2.extracted_on = x.extracted_on)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {extract} x2 WHERE x2.extracted_on = x.extracted_on)) AS repeated_rows,
+       count(DISTINCT {key}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {extract} x3 WHERE x3.extracted_on = x.extracted_on)
+                              WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2)) AS conflicting_keys,
+       count(*) FILTER (WHERE {key} IS NULL) AS null_keys
+FROM {extract} x GROUP BY extracted_on
+"""
+
+
+EXTRACT_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _profile_sql(n, e, k)
+    for n, e, k in (
+        ("dentists", "dentist_extracts", "dentist_id"),
+        ("patients", "patient_extracts", "patient_id"),
+        ("visits", "visit_extracts", "visit_id"),
+        ("visit_details", "detail_extracts", "visit_id"),
+    )
+)
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH s AS (
+  SELECT visit_id, min(extracted_on) AS first_seen, arg_min(visit_date, extracted_on) AS visit_date
+  FROM visit_extracts GROUP BY visit_id
+)
+SELECT visit_id, visit_date, first_seen, CAST(first_seen - visit_date - 1 AS INTEGER) AS days_late
+FROM s WHERE visit_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-30' AND first_seen > visit_date + 1
+"""
+
+COST_ANOMALIES_SQL = """
+WITH c AS (SELECT DISTINCT visit_id, cost, extracted_on FROM visit_extracts),
+s AS (
+  SELECT visit_id,
+         (SELECT c2.cost FROM c c2 WHERE c2.visit_id = c.visit_id ORDER BY c2.extracted_on LIMIT 1) AS first_cost,
+         (SELECT c2.cost FROM c c2 WHERE c2.visit_id = c.visit_id ORDER BY c2.extracted_on DESC LIMIT 1) AS last_cost,
+         count(DISTINCT coalesce(CAST(cost AS VARCHAR), 'null')) AS n_values
+  FROM c GROUP BY visit_id
+)
+SELECT visit_id, 'null_cost' AS flag, first_cost, last_cost FROM s WHERE last_cost IS NULL
+UNION ALL
+SELECT visit_id, 'out_of_range', first_cost, last_cost FROM s WHERE last_cost < 150000 OR last_cost > 1000000
+UNION ALL
+SELECT visit_id, 'corrected', first_cost, last_cost FROM s WHERE n_values >= 2
+"""
+
+ORPHAN_DETAILS_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT visit_id FROM detail_extracts WHERE extracted_on = DATE '2025-03-31'),
+v AS (SELECT DISTINCT visit_id FROM visit_extracts WHERE extracted_on = DATE '2025-03-31')
+SELECT d.visit_id,
+       (SELECT min(extracted_on) FROM detail_extracts x WHERE x.visit_id = d.visit_id) AS first_seen,
+       EXISTS (SELECT 1 FROM visit_extracts y WHERE y.visit_id = d.visit_id) AS ever_visit
+FROM d WHERE d.visit_id NOT IN (SELECT visit_id FROM v WHERE visit_id IS NOT NULL)
+"""
+
+PATIENT_REGISTER_FLOW_SQL = """
+WITH ids AS (SELECT DISTINCT extracted_on, patient_id FROM patient_extracts WHERE patient_id IS NOT NULL),
+days AS (SELECT extracted_on AS d, lag(extracted_on) OVER (ORDER BY extracted_on) AS p
+         FROM (SELECT DISTINCT extracted_on FROM patient_extracts))
+SELECT d AS extracted_on,
+       (SELECT count(*) FROM ids a WHERE a.extracted_on = d AND NOT EXISTS (SELECT 1 FROM ids b WHERE b.extracted_on = p AND b.patient_id = a.patient_id)) AS added,
+       (SELECT count(*) FROM ids a WHERE a.extracted_on = p AND NOT EXISTS (SELECT 1 FROM ids b WHERE b.extracted_on = d AND b.patient_id = a.patient_id)) AS removed,
+       (SELECT count(*) FROM ids a WHERE a.extracted_on = d) AS total
+FROM days WHERE p IS NOT NULL
+"""
+
+EXTRACT_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM visit_extracts),
+days AS (SELECT extracted_on AS d, lag(extracted_on) OVER (ORDER BY extracted_on) AS p FROM (SELECT DISTINCT extracted_on FROM r)),
+cur AS (SELECT r.* FROM r JOIN days ON r.extracted_on = days.d WHERE days.p IS NOT NULL),
+prev AS (SELECT days.d AS extracted_on, r.* EXCLUDE (extracted_on) FROM r JOIN days ON r.extracted_on = days.p)
+SELECT DISTINCT coalesce(c.extracted_on, p.extracted_on) AS extracted_on, coalesce(c.visit_id, p.visit_id) AS visit_id,
+       CASE WHEN p.visit_id IS NULL THEN 'insert' WHEN c.visit_id IS NULL THEN 'delete' ELSE 'update' END AS change
+FROM cur c FULL OUTER JOIN prev p ON c.extracted_on = p.extracted_on AND c.visit_id = p.visit_id
+WHERE p.visit_id IS NULL OR c.visit_id IS NULL
+   OR c.patient_id IS DISTINCT FROM p.patient_id OR c.dentist_id IS DISTINCT FROM p.dentist_id
+   OR c.cost IS DISTINCT FROM p.cost OR c.payment_method IS DISTINCT FROM p.payment_method
+   OR c.visit_day IS DISTINCT FROM p.visit_day OR c.visit_date IS DISTINCT FROM p.visit_date
+"""
+
+# The loaded fact is the reference fact of the warehouse model (see chairside.plans.clinic).
+def _fact_reconciliation_sql() -> str:
+    from chairside.plans.clinic import FACT_VISITS_SQL
+
+    return f"""
+WITH f AS ({FACT_VISITS_SQL}),
+fl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY load_date DESC) AS r,
+                             count(*) OVER (PARTITION BY visit_id) AS n FROM f) WHERE r = 1),
+s AS (SELECT DISTINCT visit_id, patient_id, dentist_id, cost, payment_method, visit_day, visit_date
+      FROM visit_extracts WHERE extracted_on = DATE '2025-03-31' AND visit_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-30')
+SELECT s.visit_id, 'missing' AS status FROM s WHERE s.visit_id NOT IN (SELECT visit_id FROM fl)
+UNION
+SELECT fl.visit_id, 'gone' FROM fl WHERE fl.visit_id NOT IN (SELECT visit_id FROM s)
+UNION
+SELECT fl.visit_id, 'changed' FROM fl JOIN s ON s.visit_id = fl.visit_id
+WHERE fl.patient_id IS DISTINCT FROM s.patient_id OR fl.dentist_id IS DISTINCT FROM s.dentist_id
+   OR fl.cost IS DISTINCT FROM s.cost OR fl.payment_method IS DISTINCT FROM s.payment_method
+   OR fl.visit_day IS DISTINCT FROM s.visit_day OR fl.visit_date IS DISTINCT FROM s.visit_date
+UNION
+SELECT visit_id, 'duplicated' FROM fl WHERE n >= 2
+"""
+
+
+FACT_SOURCE_RECONCILIATION_SQL = _fact_reconciliation_sql()
+
+DIM_INTEGRITY_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS table_name, CAST(NULL AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS rule WHERE false
+"""

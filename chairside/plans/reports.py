@@ -439,3 +439,239 @@ def approx_distinct_patients_by_dentist_month(spark: SparkSession, source_dir: s
 def approx_cost_quantiles_by_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return approx_cost_quantiles(visits_with_details(src.current("visits"), src.current("visit_details")))
+
+
+# -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------
+# Written independently of the Spark plans above, as a check of what they compute.
+
+CURRENT_VISITS = """(SELECT DISTINCT visit_id, patient_id, dentist_id, cost, payment_method, visit_day, visit_date
+  FROM visit_extracts WHERE extracted_on = DATE '2025-03-31')"""
+CURRENT_DETAILS = """(SELECT DISTINCT visit_id, diagnose, treatment, CAST(follow_up_required AS INTEGER) AS follow_up_required, note
+  FROM detail_extracts WHERE extracted_on = DATE '2025-03-31')"""
+CURRENT_PATIENTS = """(SELECT DISTINCT patient_id, complaint, first_name, last_name, date_of_birth, address, phone
+  FROM patient_extracts WHERE extracted_on = DATE '2025-03-31')"""
+PAYMENT_CASE = """CASE WHEN payment_method IS NULL THEN 'Unknown'
+  WHEN lower(trim(payment_method)) = 'cash' THEN 'Cash' WHEN lower(trim(payment_method)) = 'qr' THEN 'QR'
+  WHEN lower(trim(payment_method)) = 'debit' THEN 'Debit' WHEN lower(trim(payment_method)) = 'transfer' THEN 'Transfer'
+  ELSE 'Other' END"""
+
+DAILY_REVENUE_BY_DENTIST_SQL = f"""
+SELECT visit_date, dentist_id, count(*) AS visits, CAST(coalesce(sum(cost), 0) AS BIGINT) AS revenue,
+       count(*) FILTER (WHERE cost IS NULL) AS null_cost_visits
+FROM {CURRENT_VISITS} v GROUP BY visit_date, dentist_id
+"""
+
+MONTHLY_REVENUE_BY_PAYMENT_SQL = f"""
+WITH g AS (
+  SELECT CAST(date_trunc('month', visit_date) AS DATE) AS month, {PAYMENT_CASE} AS payment,
+         count(*) AS visits, CAST(coalesce(sum(cost), 0) AS BIGINT) AS revenue
+  FROM {CURRENT_VISITS} v GROUP BY ALL
+)
+SELECT month, payment, visits, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month) = 0 THEN NULL
+            ELSE revenue / sum(revenue) OVER (PARTITION BY month) END AS share
+FROM g
+"""
+
+PAYMENT_SPELLINGS_SQL = f"""
+WITH r AS (
+  SELECT 'visits' AS source, payment_method FROM {CURRENT_VISITS} v
+  UNION ALL
+  SELECT 'feed' AS source, payment_method FROM (SELECT DISTINCT * FROM visit_feed) f
+)
+SELECT source, payment_method AS raw, {PAYMENT_CASE} AS payment, count(*) AS rows FROM r GROUP BY source, payment_method
+"""
+
+DENTIST_UTILIZATION_BY_WEEKDAY_SQL = f"""
+SELECT dentist_id, strftime(visit_date, '%A') AS weekday, count(*) AS visits, count(DISTINCT patient_id) AS patients,
+       avg(cost) AS avg_cost
+FROM {CURRENT_VISITS} v WHERE dentist_id IS NOT NULL GROUP BY ALL
+"""
+
+TOP_DENTISTS_BY_REVENUE_SQL = f"""
+WITH g AS (
+  SELECT CAST(date_trunc('month', visit_date) AS DATE) AS month, dentist_id, CAST(coalesce(sum(cost), 0) AS BIGINT) AS revenue
+  FROM {CURRENT_VISITS} v WHERE dentist_id IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, dentist_id) AS rank FROM g
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, dentist_id, revenue FROM r WHERE rank <= 3
+"""
+
+REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH g AS (
+  SELECT dentist_id, visit_date, CAST(coalesce(sum(cost), 0) AS BIGINT) AS revenue
+  FROM {CURRENT_VISITS} v WHERE dentist_id IS NOT NULL GROUP BY ALL
+)
+SELECT dentist_id, visit_date, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY dentist_id ORDER BY visit_date) AS BIGINT) AS cumulative
+FROM g
+"""
+
+ROSTER_CONFORMANCE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT CAST(dentist_id AS INTEGER) AS dentist_id, workdays FROM dentist_extracts WHERE extracted_on = DATE '2025-03-31'
+), j AS (
+  SELECT v.dentist_id, d.workdays, isodow(v.visit_date) - 1 AS idx,
+         coalesce(regexp_full_match(d.workdays, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) - (Mon|Tue|Wed|Thu|Fri|Sat|Sun)'), false) AS ok,
+         list_position(['Mon','Tue','Wed','Thu','Fri','Sat','Sun'], split_part(d.workdays, ' - ', 1)) - 1 AS f,
+         list_position(['Mon','Tue','Wed','Thu','Fri','Sat','Sun'], split_part(d.workdays, ' - ', 2)) - 1 AS l
+  FROM {CURRENT_VISITS} v LEFT JOIN d ON v.dentist_id = d.dentist_id
+  WHERE v.dentist_id IS NOT NULL
+)
+SELECT dentist_id, any_value(workdays) AS workdays, count(*) AS visits,
+       CASE WHEN bool_and(ok) THEN count(*) FILTER (WHERE NOT (CASE WHEN f <= l THEN idx BETWEEN f AND l ELSE idx >= f OR idx <= l END)) END AS off_roster
+FROM j GROUP BY dentist_id
+"""
+
+TREATMENT_MIX_BY_MONTH_SQL = f"""
+WITH g AS (
+  SELECT CAST(date_trunc('month', v.visit_date) AS DATE) AS month, d.treatment, count(*) AS visits
+  FROM {CURRENT_VISITS} v JOIN {CURRENT_DETAILS} d ON v.visit_id = d.visit_id GROUP BY ALL
+)
+SELECT month, treatment, visits, visits / sum(visits) OVER (PARTITION BY month) AS share FROM g
+"""
+
+FOLLOW_UP_RATE_BY_TREATMENT_SQL = f"""
+SELECT diagnose, treatment, count(*) AS details, count(*) FILTER (WHERE follow_up_required = 1) AS follow_ups,
+       count(*) FILTER (WHERE follow_up_required = 1) / count(*) AS rate
+FROM {CURRENT_DETAILS} d GROUP BY diagnose, treatment
+"""
+
+COST_BY_TREATMENT_SQL = f"""
+SELECT d.treatment, count(*) AS visits, count(v.cost) AS priced, min(v.cost) AS min_cost, max(v.cost) AS max_cost,
+       avg(v.cost) AS avg_cost
+FROM {CURRENT_VISITS} v JOIN {CURRENT_DETAILS} d ON v.visit_id = d.visit_id GROUP BY d.treatment
+"""
+
+AGE_BAND_TREATMENT_SQL = f"""
+WITH j AS (
+  SELECT d.treatment, v.visit_date, p.date_of_birth AS b
+  FROM {CURRENT_VISITS} v JOIN {CURRENT_DETAILS} d ON v.visit_id = d.visit_id
+  LEFT JOIN {CURRENT_PATIENTS} p ON p.patient_id = v.patient_id
+), a AS (
+  SELECT treatment, year(visit_date) - year(b)
+         - CASE WHEN month(visit_date) < month(b) OR (month(visit_date) = month(b) AND day(visit_date) < day(b)) THEN 1 ELSE 0 END AS age
+  FROM j
+)
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN '<18' WHEN age <= 29 THEN '18-29'
+            WHEN age <= 44 THEN '30-44' WHEN age <= 60 THEN '45-60' ELSE '>60' END AS band,
+       treatment, count(*) AS visits
+FROM a GROUP BY ALL
+"""
+
+MISSED_FOLLOW_UPS_SQL = f"""
+WITH v AS {CURRENT_VISITS},
+j AS (SELECT v.*, d.treatment, d.follow_up_required FROM v JOIN {CURRENT_DETAILS} d ON v.visit_id = d.visit_id)
+SELECT visit_id, patient_id, dentist_id, visit_date, treatment FROM j
+WHERE follow_up_required = 1 AND visit_date + 30 <= DATE '2025-03-30'
+  AND NOT EXISTS (SELECT 1 FROM v v2 WHERE v2.patient_id = j.patient_id
+                  AND v2.visit_date > j.visit_date AND v2.visit_date <= j.visit_date + 30)
+"""
+
+PATIENT_VISIT_FREQUENCY_SQL = f"""
+SELECT patient_id, count(*) AS visits, min(visit_date) AS first_visit, max(visit_date) AS last_visit,
+       CAST(coalesce(sum(cost), 0) AS BIGINT) AS spend
+FROM {CURRENT_VISITS} v GROUP BY patient_id
+"""
+
+TOP_PATIENTS_BY_SPEND_SQL = f"""
+WITH g AS (
+  SELECT patient_id, CAST(coalesce(sum(cost), 0) AS BIGINT) AS spend, count(*) AS visits FROM {CURRENT_VISITS} v GROUP BY patient_id
+)
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, patient_id) AS INTEGER) AS rank, patient_id, spend, visits
+FROM g ORDER BY spend DESC, patient_id LIMIT 10
+"""
+
+VISIT_GAP_DAYS_SQL = f"""
+SELECT visit_id, patient_id, visit_date,
+       lag(visit_id) OVER w AS prev_visit_id, CAST(visit_date - lag(visit_date) OVER w AS INTEGER) AS gap_days
+FROM {CURRENT_VISITS} v WINDOW w AS (PARTITION BY patient_id ORDER BY visit_date, visit_id)
+"""
+
+TREATMENT_EPISODES_SQL = f"""
+WITH s AS (
+  SELECT visit_id, patient_id, visit_date,
+         CASE WHEN lag(visit_date) OVER w IS NULL OR visit_date - lag(visit_date) OVER w > 30 THEN 1 ELSE 0 END AS st
+  FROM {CURRENT_VISITS} v WINDOW w AS (PARTITION BY patient_id ORDER BY visit_date, visit_id)
+), e AS (
+  SELECT *, CAST(sum(st) OVER (PARTITION BY patient_id ORDER BY visit_date, visit_id ROWS UNBOUNDED PRECEDING) AS INTEGER) AS episode_no FROM s
+)
+SELECT visit_id, patient_id, episode_no,
+       min(visit_date) OVER (PARTITION BY patient_id, episode_no) AS episode_start,
+       count(*) OVER (PARTITION BY patient_id, episode_no) AS episode_visits
+FROM e
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH v AS {CURRENT_VISITS},
+c AS (SELECT patient_id, CAST(date_trunc('month', min(visit_date)) AS DATE) AS cohort FROM v GROUP BY patient_id),
+m AS (SELECT DISTINCT patient_id, CAST(date_trunc('month', visit_date) AS DATE) AS month FROM v),
+g AS (
+  SELECT cohort, CAST((year(month) - year(cohort)) * 12 + month(month) - month(cohort) AS INTEGER) AS months_since,
+         count(DISTINCT m.patient_id) AS patients
+  FROM m JOIN c USING (patient_id) GROUP BY ALL
+)
+SELECT cohort, months_since, patients, max(CASE WHEN months_since = 0 THEN patients END) OVER (PARTITION BY cohort) AS cohort_size FROM g
+"""
+
+ACTIVE_PATIENTS_ROLLING_SQL = f"""
+WITH v AS {CURRENT_VISITS},
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-01-01', DATE '2025-03-30', INTERVAL 1 DAY) t(d))
+SELECT day, count(DISTINCT v.patient_id) AS active_patients, count(v.visit_id) AS visits_window
+FROM days LEFT JOIN v ON v.visit_date BETWEEN day - 29 AND day
+GROUP BY day
+"""
+
+PATIENT_360_SQL = f"""
+WITH v AS {CURRENT_VISITS},
+s AS (
+  SELECT patient_id, count(*) AS visits, CAST(coalesce(sum(cost), 0) AS BIGINT) AS spend, max(visit_date) AS last_visit
+  FROM v GROUP BY patient_id
+),
+l AS (
+  SELECT patient_id, visit_id FROM (
+    SELECT patient_id, visit_id, row_number() OVER (PARTITION BY patient_id ORDER BY visit_date DESC, visit_id DESC) AS r FROM v
+  ) WHERE r = 1
+)
+SELECT p.patient_id, p.first_name || ' ' || p.last_name AS fullname, p.complaint,
+       coalesce(s.visits, 0) AS visits, coalesce(s.spend, 0) AS spend, s.last_visit,
+       d.treatment AS last_treatment, d.follow_up_required = 1 AS follow_up_open
+FROM {CURRENT_PATIENTS} p
+LEFT JOIN s ON s.patient_id = p.patient_id
+LEFT JOIN l ON l.patient_id = p.patient_id
+LEFT JOIN {CURRENT_DETAILS} d ON d.visit_id = l.visit_id
+"""
+
+ADDRESS_PARTS_SQL = f"""
+WITH t AS (
+  SELECT patient_id, CASE WHEN strpos(address, 'Kec. ') > 0 THEN substr(address, strpos(address, 'Kec. ') + 5) END AS tail
+  FROM {CURRENT_PATIENTS} p
+)
+SELECT patient_id, trim(split_part(tail, ',', 1)) AS district,
+       nullif(regexp_extract(tail, '(^|[^0-9])([0-9]{{5}})([^0-9]|$)', 2), '') AS postal_code
+FROM t
+"""
+
+NORMALIZE_PHONE_SQL = f"""
+SELECT patient_id, phone, replace(phone, ' ', '') AS phone_clean, coalesce(replace(phone, ' ', '') <> phone, false) AS changed
+FROM {CURRENT_PATIENTS} p
+"""
+
+DISTRICT_REVENUE_SQL = f"""
+WITH a AS (
+  SELECT patient_id, trim(split_part(substr(address, strpos(address, 'Kec. ') + 5), ',', 1)) AS district
+  FROM {CURRENT_PATIENTS} p WHERE strpos(address, 'Kec. ') > 0
+)
+SELECT CAST(date_trunc('month', v.visit_date) AS DATE) AS month, a.district, count(*) AS visits,
+       CAST(coalesce(sum(v.cost), 0) AS BIGINT) AS revenue, count(DISTINCT v.patient_id) AS patients
+FROM {CURRENT_VISITS} v LEFT JOIN a ON a.patient_id = v.patient_id GROUP BY ALL
+"""
+
+VISIT_DATE_PARTS_SQL = """
+WITH f AS (SELECT DISTINCT ON (visit_id, arrived_at) * FROM visit_feed)
+SELECT visit_id, arrived_at, CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date,
+       strftime(CAST(timezone('UTC', arrived_at) AS DATE), '%A') AS arrival_weekday,
+       CASE WHEN visit_day IS NULL THEN NULL ELSE visit_day = strftime(visit_date, '%A') END AS day_consistent
+FROM f
+"""

@@ -158,3 +158,61 @@ def warehouse_sql(spark: SparkSession, source_dir: str, text: str = DEFAULT_ANAL
     views.update({t: dwh(wh, t) for t in WAREHOUSE_TABLES})
     register_views(views)
     return run_sql(spark, text, args if args is not None else {"since": dt.date(2025, 3, 1)})
+
+
+# -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------
+# Written independently of the Spark plans above, as a check of what they compute.
+
+def _with_warehouse(body: str) -> str:
+    from chairside.plans.clinic import DIM_DENTISTS_SQL, DIM_PATIENTS_SQL, DIM_VISIT_DETAILS_SQL, FACT_VISITS_SQL
+
+    return (
+        f"WITH fact AS ({FACT_VISITS_SQL}), dp AS ({DIM_PATIENTS_SQL}), dd AS ({DIM_DENTISTS_SQL}), "
+        f"det AS ({DIM_VISIT_DETAILS_SQL}) {body}"
+    )
+
+
+STAR_VIEW_CURRENT_SQL = _with_warehouse("""
+, ld AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY load_date DESC) AS r FROM det) WHERE r = 1)
+SELECT f.visit_id, f.load_date, f.patient_id, f.dentist_id, f.cost, f.payment_method, f.visit_date,
+       p.fullname, p.complaint, d.full_name AS dentist_name, d.shift, ld.treatment, ld.follow_up_required
+FROM fact f
+LEFT JOIN dp p ON p.patient_id = f.patient_id AND p.is_active = 1
+LEFT JOIN dd d ON d.dentist_id = f.dentist_id AND d.is_active = 1
+LEFT JOIN ld ON ld.visit_id = f.visit_id
+""")
+
+STAR_VIEW_AS_OF_SQL = _with_warehouse("""
+SELECT f.visit_id, f.load_date, f.patient_id, f.dentist_id, f.cost, p.fullname, p.complaint,
+       p.load_date AS patient_version_date, d.full_name AS dentist_name, d.shift
+FROM fact f
+LEFT JOIN dp p ON p.patient_id = f.patient_id AND p.load_date <= f.load_date AND (p.end_date IS NULL OR f.load_date < p.end_date)
+LEFT JOIN dd d ON d.dentist_id = f.dentist_id AND d.load_date <= f.load_date AND (d.end_date IS NULL OR f.load_date < d.end_date)
+""")
+
+COMPLAINT_TO_TREATMENT_SQL = _with_warehouse("""
+, ld AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY load_date DESC) AS r FROM det) WHERE r = 1)
+SELECT p.complaint, ld.treatment, count(*) AS visits
+FROM fact f
+LEFT JOIN dp p ON p.patient_id = f.patient_id AND p.load_date <= f.load_date AND (p.end_date IS NULL OR f.load_date < p.end_date)
+JOIN ld ON ld.visit_id = f.visit_id
+GROUP BY ALL
+""")
+
+PATIENT_AS_OF_SQL = _with_warehouse("""
+SELECT patient_id, complaint, fullname, date_of_birth, address, phone, load_date, end_date FROM dp
+WHERE load_date <= DATE '2025-03-15' AND (end_date IS NULL OR DATE '2025-03-15' < end_date)
+""")
+
+COMPLAINT_TRANSITIONS_SQL = _with_warehouse("""
+, t AS (SELECT patient_id, lag(complaint) OVER w AS from_complaint, complaint AS to_complaint, row_number() OVER w AS n
+        FROM dp WINDOW w AS (PARTITION BY patient_id ORDER BY load_date))
+SELECT from_complaint, to_complaint, count(*) AS transitions, count(DISTINCT patient_id) AS patients
+FROM t WHERE n > 1 AND from_complaint IS DISTINCT FROM to_complaint GROUP BY ALL
+""")
+
+DELETED_KEYS_SQL = _with_warehouse("""
+SELECT DISTINCT dp.patient_id, (SELECT max(extracted_on) FROM patient_extracts x WHERE x.patient_id = dp.patient_id) AS last_seen
+FROM dp WHERE is_active = 1
+  AND dp.patient_id NOT IN (SELECT patient_id FROM patient_extracts WHERE extracted_on = DATE '2025-03-31' AND patient_id IS NOT NULL)
+""")

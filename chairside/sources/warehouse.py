@@ -76,11 +76,20 @@ class Warehouse:
     # -- tables written whole -----------------------------------------------------------
     def publish(self, layer: str, table: str, df: DataFrame, load_date: dt.date | None = None) -> None:
         """Write ``df`` as the new content of a table, visible at once when the commit lands."""
-        location = f"{self.path(layer, table)}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(location)
-        self._append_log([(layer, table, location, load_date)])
-        self._current_locations()[(layer, table)] = location
-        self._notify(f"{layer}.{table}")
+        self.publish_many({(layer, table): df}, load_date)
+
+    def publish_many(self, tables: dict[tuple[str, str], DataFrame], load_date: dt.date | None = None) -> None:
+        """Publish several tables together: one commit names all their new folders."""
+        rows = []
+        for (layer, table), df in tables.items():
+            location = f"{self.path(layer, table)}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(location)
+            rows.append((layer, table, location, load_date))
+        self._append_log(rows)
+        for layer, table, location, _ in rows:
+            self._current_locations()[(layer, table)] = location
+        for layer, table, _, _ in rows:
+            self._notify(f"{layer}.{table}")
 
     def has(self, layer: str, table: str) -> bool:
         return (layer, table) in self._current_locations()
