@@ -138,9 +138,9 @@ def stream_feed_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     mid = (lo + hi) // 2
     landing, table, checkpoint = f"{ws}/landing", f"{ws}/table", f"{ws}/checkpoint"
     land_feed_by_hour(feed, landing, (lo, mid))
-    ingest_feed_fact(spark, landing, table, checkpoint, files_per_batch=4)
+    ingest_feed_fact(spark, landing, table, checkpoint, files_per_batch=24)
     land_feed_by_hour(feed, landing, (mid + 1, hi))
-    ingest_feed_fact(spark, landing, table, checkpoint, files_per_batch=4)
+    ingest_feed_fact(spark, landing, table, checkpoint, files_per_batch=24)
     return feed_fact_table(spark, table)
 
 
