@@ -68,18 +68,18 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def stage_sources(src: ClinicSource, wh: Warehouse, day: dt.date) -> None:
     """Replace the four staging tables with the source copies of ``day``."""
-    for name in SOURCE_NAMES:
-        wh.publish("staging", name, src.copy(name, day), day)
+    wh.publish_many({("staging", name): src.copy(name, day) for name in SOURCE_NAMES}, day)
 
 
 def staged(wh: Warehouse, name: str) -> DataFrame:
     return wh.read("staging", name, STAGING_SCHEMAS[name])
 
 
-def snapshot_day(wh: Warehouse, name: str, day: dt.date) -> None:
-    """Replace snapshot partition ``day`` of one table with its conformed staging copy."""
-    rows = conform(name, staged(wh, name)).withColumn("load_date", F.lit(day).cast("date"))
-    wh.replace_partitions("raw", name, rows)
+def snapshot_day(wh: Warehouse, day: dt.date) -> None:
+    """Replace snapshot partition ``day`` of every table with its conformed staging copy."""
+    wh.replace_partitions_many(
+        {("raw", n): conform(n, staged(wh, n)).withColumn("load_date", F.lit(day).cast("date")) for n in SOURCE_NAMES}
+    )
 
 
 def raw(wh: Warehouse, name: str) -> DataFrame:
@@ -92,11 +92,16 @@ def dwh(wh: Warehouse, table: str) -> DataFrame:
     return wh.partitioned("dwh", table, DWH_SCHEMAS[table])
 
 
-def load_dimension(wh: Warehouse, table: str, day: dt.date, null_safe: bool = True) -> None:
+def next_dimension(wh: Warehouse, table: str, day: dt.date, null_safe: bool = True) -> DataFrame:
     source, key, tracked = DIMENSIONS[table]
     snap = raw(wh, source).where(F.col("load_date") == F.lit(day))
     nxt = scd2_apply(dwh(wh, table), snap, key, tracked, day, null_safe=null_safe)
-    wh.publish("dwh", table, nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")]), day)
+    return nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")])
+
+
+def load_dimensions(wh: Warehouse, day: dt.date, null_safe: bool = True) -> None:
+    """Apply day's snapshots to both history dimensions and publish them in one commit."""
+    wh.publish_many({("dwh", t): next_dimension(wh, t, day, null_safe) for t in HISTORY_TABLES}, day)
 
 
 def load_fact(wh: Warehouse, day: dt.date, data_date: dt.date, lookback_days: int = 0) -> None:
@@ -134,10 +139,8 @@ def run_daily(
         raise ValueError(f"load date {day} is older than the newest load {max(loaded)}")
 
     stage_sources(src, wh, day)
-    for name in SOURCE_NAMES:
-        snapshot_day(wh, name, day)
-    for table in HISTORY_TABLES:
-        load_dimension(wh, table, day, null_safe=null_safe)
+    snapshot_day(wh, day)
+    load_dimensions(wh, day, null_safe=null_safe)
     load_fact(wh, day, business_day, lookback_days)
     load_details(wh, day)
     wh.record_loads([day])
@@ -187,18 +190,19 @@ def backfill(src: ClinicSource, wh: Warehouse, first=FIRST_EXTRACT_DAY, last=LAS
 
 
 def _backfill_days(src: ClinicSource, wh: Warehouse, first: dt.date, last: dt.date, lookback_days: int) -> None:
-    for name in SOURCE_NAMES:
-        wh.replace_partitions("raw", name, snapshots(src, name, first, last))
+    wh.replace_partitions_many({("raw", n): snapshots(src, n, first, last) for n in SOURCE_NAMES})
     stage_sources(src, wh, last)
 
     def in_range(df: DataFrame) -> DataFrame:
         return df.where(F.col("load_date").between(F.lit(first), F.lit(last)))
 
+    dims = {}
     for table in HISTORY_TABLES:
         source, key, tracked = DIMENSIONS[table]
         current = dwh(wh, table) if wh.has("dwh", table) else None
         nxt = history_from_snapshots(in_range(raw(wh, source)), key, tracked, current=current)
-        wh.publish("dwh", table, nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")]), last)
+        dims[("dwh", table)] = nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")])
+    wh.publish_many(dims, last)
 
     stored_fact = dwh(wh, "fact_visits")
     cands = append_unseen(fact_candidates(in_range(raw(wh, "visits")), lookback_days), stored_fact, VISIT_COMPARED)

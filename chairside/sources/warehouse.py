@@ -22,6 +22,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,17 @@ from pyspark.sql import functions as F
 _COMMIT_SCHEMA = "layer STRING, table STRING, location STRING, load_date DATE, seq BIGINT"
 
 
+def in_parallel(actions: list[Callable[[], object]]) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure."""
+    if len(actions) <= 1:
+        for a in actions:
+            a()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, listener: Callable[[str], None] | None = None):
         self.spark = spark
@@ -79,12 +91,18 @@ class Warehouse:
         self.publish_many({(layer, table): df}, load_date)
 
     def publish_many(self, tables: dict[tuple[str, str], DataFrame], load_date: dt.date | None = None) -> None:
-        """Publish several tables together: one commit names all their new folders."""
-        rows = []
-        for (layer, table), df in tables.items():
-            location = f"{self.path(layer, table)}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-            df.write.mode("errorifexists").parquet(location)
-            rows.append((layer, table, location, load_date))
+        """Publish several tables together: one commit names all their new folders.
+
+        The folders are written by concurrent Spark jobs; the commit is appended only after
+        all of them finished, so readers see all the new tables or none.
+        """
+        rows = [
+            (layer, table, f"{self.path(layer, table)}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}", load_date)
+            for (layer, table) in tables
+        ]
+        in_parallel(
+            [lambda df=df, loc=row[2]: df.write.mode("errorifexists").parquet(loc) for df, row in zip(tables.values(), rows)]
+        )
         self._append_log(rows)
         for layer, table, location, _ in rows:
             self._current_locations()[(layer, table)] = location
@@ -112,6 +130,10 @@ class Warehouse:
         )
         self._notify(f"{layer}.{table}")
 
+    def replace_partitions_many(self, tables: dict[tuple[str, str], DataFrame], column: str = "load_date") -> None:
+        """``replace_partitions`` for several tables, as concurrent Spark jobs."""
+        in_parallel([lambda k=k, df=df: self.replace_partitions(k[0], k[1], df, column) for k, df in tables.items()])
+
     def partitioned(self, layer: str, table: str, schema: str) -> DataFrame:
         """A day-partitioned table (all partitions); empty if nothing was written yet."""
         try:
