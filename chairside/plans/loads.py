@@ -41,6 +41,7 @@ from chairside.plans.clinic import (
     fact_candidates,
     snapshots,
 )
+from chairside.plans.quality import assert_dimension_valid
 from chairside.session import new_workspace
 from chairside.sources.extracts import (
     FIRST_EXTRACT_DAY,
@@ -128,8 +129,14 @@ def run_daily(
     data_date=None,
     lookback_days: int = 0,
     null_safe: bool = True,
+    validate: bool = True,
 ) -> DataFrame:
-    """One whole daily load; returns per warehouse table the rows added, closed and held."""
+    """One whole daily load; returns per warehouse table the rows added, closed and held.
+
+    With ``validate`` the published dimensions are checked (one open version per key,
+    versions abut, flags match end dates) and the load fails, unrecorded, on a violation.
+    The check is skipped in the NULL-unsafe mode, which keeps several open versions by design.
+    """
     day = as_date(load_date)
     business_day = as_date(data_date) if data_date is not None else day - dt.timedelta(days=1)
     if business_day > day:
@@ -141,6 +148,9 @@ def run_daily(
     stage_sources(src, wh, day)
     snapshot_day(wh, day)
     load_dimensions(wh, day, null_safe=null_safe)
+    if validate and null_safe:
+        for table in HISTORY_TABLES:
+            assert_dimension_valid(dwh(wh, table), DIMENSIONS[table][1], table)
     load_fact(wh, day, business_day, lookback_days)
     load_details(wh, day)
     wh.record_loads([day])

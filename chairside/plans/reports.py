@@ -26,6 +26,7 @@ from chairside.functions.columns import (
     utc_date,
     weekday_name,
 )
+from chairside.operators.ordered import previous_in_group
 from chairside.sources.extracts import LAST_EXTRACT_DAY, ClinicSource
 
 # Last business day the latest copy can hold complete: the day before the latest extract.
@@ -147,11 +148,11 @@ def treatments_by_age_band(joined: DataFrame, patients: DataFrame) -> DataFrame:
 def missed_follow_up_visits(joined: DataFrame, visits: DataFrame, observed_until: dt.date = LAST_BUSINESS_DAY, days: int = 30) -> DataFrame:
     """Visits needing a follow-up whose patient had no visit within ``days`` days after.
 
-    Per patient, the next distinct visit date after each date comes from a window over that
-    patient's distinct visit dates; a follow-up is missed when it is absent or too late.
+    The next distinct visit date after each of a patient's dates comes from
+    ``previous_in_group`` over dates in reverse, which splits a very busy patient across
+    tasks; a follow-up is missed when that date is absent or too late.
     """
-    dates = visits.select("patient_id", "visit_date").distinct()
-    nxt = dates.withColumn("next_date", F.lead("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date")))
+    nxt = next_visit_dates(visits).withColumnRenamed("next_visit_date", "next_date")
     due = joined.where(
         (F.col("follow_up_required") == 1) & (F.date_add("visit_date", days) <= F.lit(observed_until))
     )
@@ -180,14 +181,22 @@ def top_spenders(visits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def previous_visits(visits: DataFrame) -> DataFrame:
-    w = Window.partitionBy("patient_id").orderBy("visit_date", "visit_id")
-    return visits.select(
-        "visit_id", "patient_id", "visit_date",
-        F.lag("visit_id").over(w).alias("prev_visit_id"),
-        F.datediff("visit_date", F.lag("visit_date").over(w)).alias("gap_days"),
+    """Each visit with the same patient's previous visit (by date, then id) and the days between."""
+    v = visits.select("visit_id", "patient_id", "visit_date")
+    prev = previous_in_group(v, "patient_id", ["visit_date", "visit_id"], ["visit_id", "visit_date"])
+    return prev.select(
+        "visit_id", "patient_id", "visit_date", "prev_visit_id",
+        F.datediff("visit_date", "prev_visit_date").alias("gap_days"),
     )
 
 
+def next_visit_dates(visits: DataFrame) -> DataFrame:
+    """Each distinct (patient, visit date) with the patient's next distinct visit date."""
+    dates = visits.select("patient_id", "visit_date").distinct().withColumn("_back", -F.unix_date("visit_date"))
+    nxt = previous_in_group(dates, "patient_id", ["_back"], ["visit_date"], prefix="next_")
+    return nxt.select("patient_id", "visit_date", "next_visit_date")
+
+
 def episodes(visits: DataFrame, gap_days: int = 30) -> DataFrame:
     w = Window.partitionBy("patient_id").orderBy("visit_date", "visit_id")
     starts = visits.select(
@@ -225,9 +234,10 @@ def rolling_active_patients(visits: DataFrame, first: dt.date, last: dt.date, da
     then gives the count; the per-day sums are tiny, so the ordered window over them is cheap.
     """
     spark = visits.sparkSession
-    pd_ = visits.select("patient_id", "visit_date").distinct()
-    nxt = F.lead("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date"))
-    cover = pd_.withColumn("_end", F.least(F.date_add("visit_date", days), F.coalesce(nxt, F.date_add("visit_date", days))))
+    nxt = F.col("next_visit_date")
+    cover = next_visit_dates(visits).withColumn(
+        "_end", F.least(F.date_add("visit_date", days), F.coalesce(nxt, F.date_add("visit_date", days)))
+    )
     patient_delta = cover.select(F.col("visit_date").alias("day"), F.lit(1).alias("dp")).unionByName(
         cover.select(F.col("_end").alias("day"), F.lit(-1).alias("dp"))
     )

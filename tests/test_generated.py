@@ -125,3 +125,24 @@ def test_follow_up_model_quality_and_holdout(spark, mid_dir, scratch):
     a = {r.visit_id: r.p_follow_up for r in scored.collect()}
     b = {r.visit_id: r.p_follow_up for r in again.collect()}
     assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_previous_in_group_splits_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from chairside.operators.ordered import previous_in_group
+
+    hot = spark.range(0, 6000).select(F.lit(1).alias("g"), (F.col("id") % 97).alias("d"), F.col("id").alias("k"))
+    cold = spark.range(0, 500).select((F.col("id") % 50 + 2).alias("g"), (F.col("id") % 7).alias("d"), (F.col("id") + 10_000).alias("k"))
+    df = hot.unionByName(cold).repartition(6)
+    # Keep the eight range partitions apart (small data would otherwise be coalesced into one),
+    # so the hot group really spans several pieces and the carried boundary rows are used.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = df.repartitionByRange("g", "d", "k").where(F.col("g") == 1).select(F.spark_partition_id()).distinct().count()
+        assert pieces > 1
+        got = rows_of(previous_in_group(df, "g", ["d", "k"], ["k"]).select("g", "d", "k", "prev_k"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    w = Window.partitionBy("g").orderBy("d", "k")
+    assert got == rows_of(df.withColumn("prev_k", F.lag("k").over(w)).select("g", "d", "k", "prev_k"))
