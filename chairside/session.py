@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,10 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
-    path = f"{shared_folder(spark)}/chairside/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_folder(spark)}/chairside/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(cores: int = 4, shuffle_partitions: int = 8) -> SparkSession:

@@ -146,3 +146,12 @@ def test_previous_in_group_splits_a_hot_group(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     w = Window.partitionBy("g").orderBy("d", "k")
     assert got == rows_of(df.withColumn("prev_k", F.lag("k").over(w)).select("g", "d", "k", "prev_k"))
+
+
+def test_long_chain_of_links_is_one_component(spark):
+    from chairside.operators.identity import components_of_pairs
+
+    chain = spark.range(300).selectExpr("(id * 7919) % 301 as a", "((id + 1) * 7919) % 301 as b")
+    lone = spark.createDataFrame([(900, 900), (901, 902), (901, 902), (None, 5)], "a long, b long")
+    got = {(r.node, r.component) for r in components_of_pairs(chain.union(lone)).collect()}
+    assert got == {(n, 0) for n in range(301)} | {(900, 900), (901, 901), (902, 901)}
