@@ -12,6 +12,8 @@ Texts of lines never take part in a shuffle unless the candidates are too many t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,21 +35,28 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def shingles(line: str) -> np.ndarray:
-    """Hashed shingles of ``SHINGLE`` characters, case ignored; a shorter line is padded to one."""
-    points = np.frombuffer(line.lower().ljust(SHINGLE).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    step = 1
-    while step < SHINGLE:  # hashes of 2, 4 and 8 characters
-        points = mix(points[:-step], points[step:])
-        step *= 2
-    return points
+def shingles(lines: list[str], together: int = 256) -> Iterator[np.ndarray]:
+    """Per line its hashed shingles of ``SHINGLE`` characters, case ignored; a shorter line is padded to one."""
+    for i in range(0, len(lines), together):
+        padded = [x.lower().ljust(SHINGLE) for x in lines[i : i + together]]
+        points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        step = 1
+        while step < SHINGLE:  # hashes of 2, 4 and 8 characters
+            points = mix(points[:-step], points[step:])
+            step *= 2
+        end = 0
+        for line in padded:
+            end += len(line)
+            yield points[end - len(line) : end - SHINGLE + 1]
 
 
-def signature(line: str) -> np.ndarray:
-    """Least value of each of the hash functions over the line's shingles."""
-    found = shingles(line).astype(np.uint32)
-    parts = [found[i : i + 8_192] for i in range(0, len(found), 8_192)]
-    return np.min([(p * FACTORS[:, None]).min(1) for p in parts], 0)
+def signature(found: np.ndarray) -> np.ndarray:
+    """Least value of each of the hash functions over a line's shingles."""
+    found = found.astype(np.uint32)
+    least = (found[:8_192] * FACTORS[:, None]).min(1)
+    for i in range(8_192, len(found), 8_192):
+        np.minimum(least, (found[i : i + 8_192] * FACTORS[:, None]).min(1), out=least)
+    return least
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -64,10 +73,12 @@ def band_rows(lines: DataFrame) -> DataFrame:
         for batch in batches:
             found = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
             new = {k: line for k, line in found.items() if k not in seen}
-            seen = set(found) if len(seen) > 1_000_000 else seen | found.keys()
+            if len(seen) > 1_000_000:
+                seen.clear()
+            seen.update(found)
             if not new:
                 continue
-            least = np.stack([signature(line) for line in new.values()]).astype(np.uint64).reshape(-1, BANDS, ROWS)
+            least = np.stack([signature(x) for x in shingles(list(new.values()))]).astype(np.uint64).reshape(-1, BANDS, ROWS)
             bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), least.shape[:2])
             for i in range(ROWS):
                 bands = mix(bands, least[:, :, i])
@@ -117,7 +128,8 @@ def line_groups(lines: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     def verify(batches):
         for batch in batches:
             x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            known = {t: np.unique(shingles(t)) for t in {*x, *y}}
+            different = list({*x, *y})
+            known = dict(zip(different, map(np.unique, shingles(different)), strict=True))
             near = [similarity(known[s], known[t]) >= least_similarity for s, t in zip(x, y, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
