@@ -10,6 +10,7 @@ is what decides.
 from __future__ import annotations
 
 import re
+from zlib import compress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,12 @@ STOP_WORDS = frozenset(
 )
 SYMBOLS = b"#*$%&|<>{}\\^~=_"
 ABSTAIN, JUNK, GOOD = 0, 1, 2
+HEURISTICS = 7
 SHAPES = ((re.compile(r"[^\W\d_]*[^\W\d_a-zà-ÿ][^\W\d_]+(?<![a-zà-ÿ])"), "XX"), (re.compile(r"[^\W\d_]+"), "x"), (re.compile(r"\d+"), "9"))
 
 
 def measures(raw: bytes) -> tuple[float, ...]:
-    """Shares the heuristics look at: symbols, capitals, repeated lines, distinct words, word length, stop words."""
+    """What the heuristics look at: symbols, capitals, repeated lines, distinct words, word length, stop words, compression."""
     words = raw.split()
     n = len(words) or 1
     lines = [x for x in raw.split(b"\n") if x.strip()]
@@ -43,7 +45,7 @@ def measures(raw: bytes) -> tuple[float, ...]:
     return (
         (len(raw) - len(raw.translate(None, SYMBOLS))) / letters, capitals / letters,
         1 - len(set(lines)) / (len(lines) or 1), len(different) / n**0.8, letters / n,
-        sum(map(STOP_WORDS.__contains__, low)) / n, float(n),
+        sum(map(STOP_WORDS.__contains__, low)) / n, len(raw) / len(compress(raw, 1)), float(n),
     )
 
 
@@ -56,9 +58,9 @@ def vote(value: float, junk_from: float, good_to: float) -> int:
 
 def votes(raw: bytes) -> tuple[int, ...]:
     """One vote per heuristic. Short texts get few votes, empty ones are junk to all."""
-    symbols, capitals, repeats, distinct, length, stops, n = measures(raw)
-    if not n or not raw.strip():
-        return (JUNK,) * 6
+    symbols, capitals, repeats, distinct, length, stops, packed, n = measures(raw)
+    if not raw.strip():
+        return (JUNK,) * HEURISTICS
     return (
         vote(symbols, 0.08, 0.02),
         vote(capitals, 0.3, 0.12),
@@ -66,19 +68,21 @@ def votes(raw: bytes) -> tuple[int, ...]:
         vote(distinct, 0.4, 0.9) if n >= 20 else ABSTAIN,
         vote(length, 14.0, 9.0),
         vote(stops, 0.02, 0.12) if n >= 20 else ABSTAIN,
+        vote(packed, 4.5, 3.0) if n >= 20 else ABSTAIN,
     )
 
 
 def estimate_accuracy(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Posterior of *good* per vote pattern, and each heuristic's vote rates given the truth.
 
-    The result ``rates[h, v, t]`` is how often heuristic ``h`` votes ``v`` when the truth is ``t`` (0 junk,
-    1 good). Starts from the majority, so labels keep their meaning.
+    The result ``rates[h, v, t]`` is how often heuristic ``h``, if it votes, says ``v`` (0 junk, 1 good)
+    when the truth is ``t``. Abstaining says nothing about a document. Starts from the majority, so
+    labels keep their meaning.
     """
-    good = (patterns == GOOD).sum(1).astype(float)
-    posterior = (good + 0.7) / (good + (patterns == JUNK).sum(1) * 2 + 1)
-    one_hot = np.stack([patterns == v for v in range(3)], 2).astype(float)
-    rates = np.zeros((patterns.shape[1], 3, 2))
+    junk, good = (patterns == JUNK).sum(1), (patterns == GOOD).sum(1)
+    posterior = (good + 0.7) / (good + 2 * junk + 1)
+    one_hot = np.stack([patterns == v for v in (JUNK, GOOD)], 2).astype(float)
+    rates = np.zeros((patterns.shape[1], 2, 2))
     for _ in range(rounds):
         weight = np.stack([1 - posterior, posterior], 1) * counts[:, None]
         rates = np.einsum("phv,pt->hvt", one_hot, weight) + 0.5
@@ -101,7 +105,7 @@ def shapes(chunk: str) -> list[str]:
 
 def bins(raw: bytes) -> list[str]:
     """The measures as coarse steps, so that the linear scorer can learn any curve."""
-    return [f"{i}:{min(20, int(20 * m)) if i < 4 or i == 5 else min(30, int(m))}" for i, m in enumerate(measures(raw)[:6])]
+    return [f"{i}:{min(20, int(20 * m)) if i < 4 or i == 5 else min(30, int(m))}" for i, m in enumerate(measures(raw)[:HEURISTICS])]
 
 
 class Features:
@@ -149,7 +153,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per_class
     if not counted:
         return None
     codes = np.array([r["pattern"] for r in counted])
-    posterior, _ = estimate_accuracy(codes[:, None] // 3 ** np.arange(6) % 3, np.array([r["n"] for r in counted], float))
+    posterior, _ = estimate_accuracy(codes[:, None] // 3 ** np.arange(HEURISTICS) % 3, np.array([r["n"] for r in counted], float))
     chance = dict(zip(codes.tolist(), posterior.tolist(), strict=True))
     looks_good = F.col("pattern").isin([c for c, p in chance.items() if p >= 0.5])
     sample = balanced_sample(voted.withColumn("good", looks_good), doc_id, "good", per_class).select(doc_id, "pattern")
