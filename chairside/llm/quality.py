@@ -76,11 +76,11 @@ def estimate_accuracy(patterns: np.ndarray, counts: np.ndarray, rounds: int = 20
     """Posterior of *good* per vote pattern, and each heuristic's vote rates given the truth.
 
     The result ``rates[h, v, t]`` is how often heuristic ``h``, if it votes, says ``v`` (0 junk, 1 good)
-    when the truth is ``t``. Abstaining says nothing about a document. Starts from the majority, so
+    when the truth is ``t``. Abstaining says nothing about a document. Starts from the weighed votes, so
     labels keep their meaning.
     """
     junk, good = (patterns == JUNK).sum(1), (patterns == GOOD).sum(1)
-    posterior = (good + 0.7) / (good + 2 * junk + 1)
+    posterior = (good + 0.7) / (good + 4 * junk + 1)  # one junk vote outweighs several good ones
     one_hot = np.stack([patterns == v for v in (JUNK, GOOD)], 2).astype(float)
     rates = np.zeros((patterns.shape[1], 2, 2))
     for _ in range(rounds):
