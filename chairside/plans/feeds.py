@@ -132,7 +132,8 @@ def apply_patient_batch(store: SourceStore, initial: DataFrame, changes: DataFra
     """Apply the changes not applied before; publish table, quarantine and applied ids together."""
     pending = changes.distinct().join(store.applied(), "change_id", "left_anti")
     current = store.patients(initial)
-    table, rejects = apply_patient_changes(current, pending, highest_id)
+    stored_id = current.agg(F.max("patient_id")).first()[0] or 0  # earlier batches may have added patients
+    table, rejects = apply_patient_changes(current, pending, max(highest_id, int(stored_id)))
     applied = store.applied().unionByName(pending.select("change_id")).distinct()
     quarantine = store.quarantine().unionByName(rejects).distinct()
     store.wh.publish_many(
@@ -146,13 +147,11 @@ def apply_patient_batch(store: SourceStore, initial: DataFrame, changes: DataFra
 
 
 def apply_patient_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the patient change batch to the latest patient table; a second run changes nothing."""
+    """Apply the patient change batch to the latest patient table."""
     src = ClinicSource(spark, source_dir)
     store = SourceStore(Warehouse(spark, new_workspace(spark, "patients")))
     initial = src.current("patients").select(*PATIENT_COLUMNS)
-    highest = highest_patient_id(src)
-    apply_patient_batch(store, initial, src.changes(), highest)
-    return apply_patient_batch(store, initial, src.changes(), highest)
+    return apply_patient_batch(store, initial, src.changes(), highest_patient_id(src))
 
 
 def load_visit_feed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,11 +60,6 @@ STAGING_SCHEMAS = {
 STATS_SCHEMA = "table_name STRING, rows_added BIGINT, rows_closed BIGINT, rows_total BIGINT"
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise an increment in the checkpoint folder so writing it cannot disturb its inputs."""
-    return df.checkpoint(eager=True)
-
-
 # -- single steps ------------------------------------------------------------------------
 
 def stage_sources(src: ClinicSource, wh: Warehouse, day: dt.date) -> None:
@@ -78,19 +73,19 @@ def staged(wh: Warehouse, name: str) -> DataFrame:
 
 def snapshot_day(wh: Warehouse, day: dt.date) -> None:
     """Replace snapshot partition ``day`` of every table with its conformed staging copy."""
-    wh.replace_partitions_many(
-        {("raw", n): conform(n, staged(wh, n)).withColumn("load_date", F.lit(day).cast("date")) for n in SOURCE_NAMES}
+    wh.replace_days(
+        {("raw", n): conform(n, staged(wh, n)).withColumn("load_date", F.lit(day).cast("date")) for n in SOURCE_NAMES}, [day]
     )
 
 
 def raw(wh: Warehouse, name: str) -> DataFrame:
-    return wh.partitioned("raw", name, RAW_SCHEMAS[name])
+    return wh.by_day("raw", name, RAW_SCHEMAS[name])
 
 
 def dwh(wh: Warehouse, table: str) -> DataFrame:
     if table in HISTORY_TABLES:
         return wh.read("dwh", table, DWH_SCHEMAS[table])
-    return wh.partitioned("dwh", table, DWH_SCHEMAS[table])
+    return wh.by_day("dwh", table, DWH_SCHEMAS[table])
 
 
 def next_dimension(wh: Warehouse, table: str, day: dt.date, null_safe: bool = True) -> DataFrame:
@@ -100,24 +95,40 @@ def next_dimension(wh: Warehouse, table: str, day: dt.date, null_safe: bool = Tr
     return nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")])
 
 
-def load_dimensions(wh: Warehouse, day: dt.date, null_safe: bool = True) -> None:
-    """Apply day's snapshots to both history dimensions and publish them in one commit."""
-    wh.publish_many({("dwh", t): next_dimension(wh, t, day, null_safe) for t in HISTORY_TABLES}, day)
+def load_dimensions(wh: Warehouse, day: dt.date, null_safe: bool = True, validate: bool = False) -> None:
+    """Apply day's snapshots to both history dimensions and publish them in one commit.
+
+    With ``validate`` a dimension that breaks its rules is refused before readers can see it.
+    """
+    tables = {("dwh", t): next_dimension(wh, t, day, null_safe) for t in HISTORY_TABLES}
+    wh.publish_many(tables, day, check=check_dimension if validate else None)
+
+
+def check_dimension(table: str, written: DataFrame) -> None:
+    assert_dimension_valid(written, DIMENSIONS[table][1], table)
+
+
+def as_before(dimension: DataFrame, day: dt.date) -> DataFrame:
+    """The dimension as it stood before ``day`` was loaded: later versions gone, versions closed since open again."""
+    reopened = F.col("end_date") >= F.lit(day)
+    return dimension.where(F.col("load_date") < F.lit(day)).withColumn(
+        "is_active", F.when(reopened, 1).otherwise(F.col("is_active")).cast(dimension.schema["is_active"].dataType)
+    ).withColumn("end_date", F.when(~reopened, F.col("end_date")))
 
 
 def load_fact(wh: Warehouse, day: dt.date, data_date: dt.date, lookback_days: int = 0) -> None:
     oldest = data_date - dt.timedelta(days=lookback_days)
     in_window = F.col("visit_date").between(F.lit(oldest), F.lit(data_date))
     cands = raw(wh, "visits").where((F.col("load_date") == F.lit(day)) & in_window)
-    stored = dwh(wh, "fact_visits").where((F.col("load_date") < F.lit(day)) & in_window)
-    wh.replace_partitions("dwh", "fact_visits", _checkpointed(append_unseen(cands, stored, VISIT_COMPARED)))
+    # A visit is never loaded before its date, so older load days cannot hold a candidate.
+    stored = dwh(wh, "fact_visits").where((F.col("load_date") >= F.lit(oldest)) & in_window)
+    wh.append("dwh", "fact_visits", append_unseen(cands, stored, VISIT_COMPARED))
 
 
 def load_details(wh: Warehouse, day: dt.date) -> None:
     fact = dwh(wh, "fact_visits").where(F.col("load_date") <= F.lit(day))
     cands = with_parent(raw(wh, "visit_details").where(F.col("load_date") == F.lit(day)), fact, "visit_id")
-    stored = dwh(wh, "dim_visit_details").where(F.col("load_date") < F.lit(day))
-    wh.replace_partitions("dwh", "dim_visit_details", _checkpointed(append_unseen(cands, stored, DETAIL_COMPARED)))
+    wh.append("dwh", "dim_visit_details", append_unseen(cands, dwh(wh, "dim_visit_details"), DETAIL_COMPARED))
 
 
 # -- the daily load ------------------------------------------------------------------------
@@ -133,7 +144,7 @@ def run_daily(
 ) -> DataFrame:
     """One whole daily load; returns per warehouse table the rows added, closed and held.
 
-    With ``validate`` the published dimensions are checked (one open version per key,
+    With ``validate`` the new dimensions are checked before they are published (one open version per key,
     versions abut, flags match end dates) and the load fails, unrecorded, on a violation.
     The check is skipped in the NULL-unsafe mode, which keeps several open versions by design.
     """
@@ -147,10 +158,7 @@ def run_daily(
 
     stage_sources(src, wh, day)
     snapshot_day(wh, day)
-    load_dimensions(wh, day, null_safe=null_safe)
-    if validate and null_safe:
-        for table in HISTORY_TABLES:
-            assert_dimension_valid(dwh(wh, table), DIMENSIONS[table][1], table)
+    load_dimensions(wh, day, null_safe=null_safe, validate=validate and null_safe)
     load_fact(wh, day, business_day, lookback_days)
     load_details(wh, day)
     wh.record_loads([day])
@@ -200,7 +208,7 @@ def backfill(src: ClinicSource, wh: Warehouse, first=FIRST_EXTRACT_DAY, last=LAS
 
 
 def _backfill_days(src: ClinicSource, wh: Warehouse, first: dt.date, last: dt.date, lookback_days: int) -> None:
-    wh.replace_partitions_many({("raw", n): snapshots(src, n, first, last) for n in SOURCE_NAMES})
+    wh.replace_days({("raw", n): snapshots(src, n, first, last) for n in SOURCE_NAMES}, day_range(first, last))
     stage_sources(src, wh, last)
 
     def in_range(df: DataFrame) -> DataFrame:
@@ -209,14 +217,15 @@ def _backfill_days(src: ClinicSource, wh: Warehouse, first: dt.date, last: dt.da
     dims = {}
     for table in HISTORY_TABLES:
         source, key, tracked = DIMENSIONS[table]
-        current = dwh(wh, table) if wh.has("dwh", table) else None
+        # An earlier run may have stopped after this step.
+        current = as_before(dwh(wh, table), first) if wh.has("dwh", table) else None
         nxt = history_from_snapshots(in_range(raw(wh, source)), key, tracked, current=current)
         dims[("dwh", table)] = nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")])
-    wh.publish_many(dims, last)
+    wh.publish_many(dims, last, check=check_dimension)
 
     stored_fact = dwh(wh, "fact_visits")
     cands = append_unseen(fact_candidates(in_range(raw(wh, "visits")), lookback_days), stored_fact, VISIT_COMPARED)
-    wh.replace_partitions("dwh", "fact_visits", _checkpointed(first_sightings(cands, VISIT_COMPARED)))
+    wh.append("dwh", "fact_visits", first_sightings(cands, VISIT_COMPARED))
 
     fact = dwh(wh, "fact_visits")
     loaded_from = fact.groupBy("visit_id").agg(F.min("load_date").alias("_fact_from"))
@@ -226,7 +235,7 @@ def _backfill_days(src: ClinicSource, wh: Warehouse, first: dt.date, last: dt.da
     added = first_sightings(details, DETAIL_COMPARED, carry=("note",)).select(
         "visit_id", "diagnose", "treatment", "follow_up_required", "note", "load_date"
     )
-    wh.replace_partitions("dwh", "dim_visit_details", _checkpointed(added))
+    wh.append("dwh", "dim_visit_details", added)
     wh.record_loads(day_range(first, last))
 
 
@@ -308,10 +317,26 @@ def stage_sources_job(spark: SparkSession, source_dir: str, day=LAST_EXTRACT_DAY
 def raw_layer_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Write every day's snapshot of one table (one partition per day) and read them back."""
     src, wh = ClinicSource(spark, source_dir), _fresh(spark, f"raw-{name}")
-    wh.replace_partitions("raw", name, snapshots(src, name))
+    wh.replace_days({("raw", name): snapshots(src, name)}, day_range(FIRST_EXTRACT_DAY, LAST_EXTRACT_DAY))
     return raw(wh, name)
 
 
+def raw_dentists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_layer_job(spark, source_dir, "dentists")
+
+
+def raw_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_layer_job(spark, source_dir, "patients")
+
+
+def raw_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_layer_job(spark, source_dir, "visits")
+
+
+def raw_visit_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    return raw_layer_job(spark, source_dir, "visit_details")
+
+
 def run_daily_job(spark: SparkSession, source_dir: str, load_date=LAST_EXTRACT_DAY) -> DataFrame:
     """Load every earlier day by backfill, then run the daily load for ``load_date``."""
     src, wh = ClinicSource(spark, source_dir), _fresh(spark, "daily")

@@ -78,17 +78,19 @@ def follow_up_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return train_and_score(examples, f"{new_workspace(spark, 'model')}/follow_up")
 
 
-def daily_revenue_forecast(visits: DataFrame, last_day: dt.date, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
-    """Per dentist and future day: mean revenue of the same weekday over the last ``weeks`` weeks.
+def daily_revenue_forecast(visits: DataFrame, last_day: dt.date, horizon_days: int = 28, fading: float = 0.85) -> DataFrame:
+    """Per dentist and future day: the mean revenue of the same weekday over all past weeks.
 
-    Sums over the trailing ``weeks * 7`` days divided by ``weeks`` count days without visits
-    as zero, with no calendar-by-dentist grid. Future days come from a per-dentist date
-    sequence, not a join.
+    Each week counts ``fading`` times as much as the week after it. Weighted sums are divided by the
+    weights of all weeks since the first visit, so days without visits count as zero without a
+    calendar-by-dentist grid. Future days come from a per-dentist date sequence, not a join.
     """
-    first_day = last_day - dt.timedelta(days=weeks * 7 - 1)
-    recent = visits.where(F.col("dentist_id").isNotNull() & F.col("visit_date").between(F.lit(first_day), F.lit(last_day)))
-    by_weekday = recent.groupBy("dentist_id", weekday_index("visit_date").alias("weekday")).agg(
-        (F.coalesce(F.sum(F.col("cost").cast("double")), F.lit(0.0)) / weeks).alias("revenue_forecast"),
+    past = visits.where(F.col("dentist_id").isNotNull() & (F.col("visit_date") <= F.lit(last_day)))
+    week = F.floor(F.datediff(F.lit(last_day), "visit_date") / 7)
+    weeks = (past.agg(F.max(week)).first()[0] or 0) + 1
+    weights = sum(fading**k for k in range(int(weeks)))
+    by_weekday = past.groupBy("dentist_id", weekday_index("visit_date").alias("weekday")).agg(
+        (F.coalesce(F.sum(F.col("cost") * F.pow(F.lit(fading), week)), F.lit(0.0)) / weights).alias("revenue_forecast"),
         F.count(F.lit(1)).alias("basis_visits"),
     )
     dentists = visits.where(F.col("dentist_id").isNotNull()).select("dentist_id").distinct()

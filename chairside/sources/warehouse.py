@@ -1,16 +1,16 @@
 """The warehouse folders: staging, dated snapshots and the history tables.
 
-Three ways of writing keep every table whole for its readers and make every step safe to
+Four ways of writing keep every table whole for its readers and make every step safe to
 run again:
 
 * ``publish`` writes a table in full to a new folder and then appends one row naming that
   folder to a small commit log. Readers follow the newest commit, so they see the old table
   or the new one, never a half-written one. Staging tables and the history dimensions are
   published this way.
-* ``replace_partitions`` overwrites only the ``load_date`` partitions present in the data
-  (Spark's dynamic partition overwrite, staged and moved on job commit). Snapshots and the
-  append-only fact and detail tables take one partition per load day, so a rerun of a day
-  replaces exactly that day.
+* ``append`` writes new rows to a folder of their own and makes them visible with one row in the
+  same log. The fact and detail tables grow this way; nothing stored is touched.
+* ``replace_days`` does the same for whole load days: the newest folder written for a day is that
+  day's content, even if it holds no rows. Snapshots are stored this way.
 * ``record_loads`` notes finished load days, so a rerun or a backfill can tell what is done.
 
 The folder is given by the caller and must be reachable from every executor.
@@ -60,7 +60,9 @@ class Warehouse:
     def _read_log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _append_log(self, rows: list[tuple]) -> None:
@@ -90,25 +92,39 @@ class Warehouse:
         """Write ``df`` as the new content of a table, visible at once when the commit lands."""
         self.publish_many({(layer, table): df}, load_date)
 
-    def publish_many(self, tables: dict[tuple[str, str], DataFrame], load_date: dt.date | None = None) -> None:
+    def publish_many(
+        self, tables: dict[tuple[str, str], DataFrame], load_date: dt.date | None = None,
+        check: Callable[[str, DataFrame], object] | None = None,
+    ) -> None:
         """Publish several tables together: one commit names all their new folders.
 
+        ``check`` gets each table's name and what was written, and may raise before anything is visible.
+
         The folders are written by concurrent Spark jobs; the commit is appended only after
         all of them finished, so readers see all the new tables or none.
         """
-        rows = [
-            (layer, table, f"{self.path(layer, table)}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}", load_date)
-            for (layer, table) in tables
-        ]
-        in_parallel(
-            [lambda df=df, loc=row[2]: df.write.mode("errorifexists").parquet(loc) for df, row in zip(tables.values(), rows)]
-        )
+        rows = [(layer, table, location, load_date) for (layer, table), location in self._write(tables).items()]
+        if check is not None:
+            for layer, table, location, _ in rows:
+                check(table, self.spark.read.schema(tables[layer, table].schema).parquet(location))
         self._append_log(rows)
         for layer, table, location, _ in rows:
             self._current_locations()[(layer, table)] = location
         for layer, table, _, _ in rows:
             self._notify(f"{layer}.{table}")
 
+    def _write(self, tables: dict[tuple[str, str], DataFrame], by_day: bool = False) -> dict[tuple[str, str], str]:
+        """Write each table to a new folder, as concurrent jobs; returns the folders."""
+        run = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        places = {key: f"{self.path(*key)}/{'run=' if by_day else 'v-'}{run}" for key in tables}
+
+        def write(key: tuple[str, str]) -> None:
+            writer = tables[key].write.mode("errorifexists")
+            (writer.partitionBy("load_date") if by_day else writer).parquet(places[key])
+
+        in_parallel([lambda key=key: write(key) for key in tables])
+        return places
+
     def has(self, layer: str, table: str) -> bool:
         return (layer, table) in self._current_locations()
 
@@ -119,27 +135,46 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(location)
 
-    # -- tables with one partition per load day ----------------------------------------
-    def replace_partitions(self, layer: str, table: str, df: DataFrame, column: str = "load_date") -> None:
-        """Overwrite the partitions of ``column`` present in ``df``; others stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.path(layer, table))
-        )
+    # -- tables that grow by load day ---------------------------------------------------
+    def append(self, layer: str, table: str, df: DataFrame) -> None:
+        """Add the rows of ``df``, visible at once when the commit lands."""
+        places = self._write({(layer, table): df}, by_day=True)
+        self._append_log([(layer, table, location, None) for location in places.values()])
         self._notify(f"{layer}.{table}")
 
-    def replace_partitions_many(self, tables: dict[tuple[str, str], DataFrame], column: str = "load_date") -> None:
-        """``replace_partitions`` for several tables, as concurrent Spark jobs."""
-        in_parallel([lambda k=k, df=df: self.replace_partitions(k[0], k[1], df, column) for k, df in tables.items()])
+    def replace_days(self, tables: dict[tuple[str, str], DataFrame], days: Iterable[dt.date]) -> None:
+        """Make ``tables`` the whole content of the load days ``days``, in one commit."""
+        days = list(days)
+        if len(days) > 1:  # else every task would write a file for each day
+            tables = {key: df.hint("rebalance", "load_date") for key, df in tables.items()}
+        places = self._write(tables, by_day=True)
+        self._append_log([(*key, location, day) for key, location in places.items() for day in days])
+        for layer, table in tables:
+            self._notify(f"{layer}.{table}")
 
-    def partitioned(self, layer: str, table: str, schema: str) -> DataFrame:
-        """A day-partitioned table (all partitions); empty if nothing was written yet."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(layer, table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+    def by_day(self, layer: str, table: str, schema: str) -> DataFrame:
+        """All rows of a table that grows by load day; empty if nothing was written yet."""
+        log = self._read_log()
+        rows = [] if log is None else log.where((F.col("layer") == layer) & (F.col("table") == table)).orderBy("seq").collect()
+        newest = {r.load_date: r.location for r in rows if r.load_date}
+        columns = self.spark.createDataFrame([], schema).columns
+
+        def read(*folders: str) -> DataFrame:
+            return self.spark.read.schema(schema).option("basePath", self.path(layer, table)).parquet(*folders).select(*columns)
+
+        whole, parts = {r.location for r in rows if r.load_date is None}, []
+        for location in {r.location for r in rows if r.load_date}:
+            live = [d for d, at in newest.items() if at == location]
+            if len(live) == sum(r.location == location for r in rows):
+                whole.add(location)
+            elif live:
+                parts.append(read(location).where(F.col("load_date").isin(live)))
+        if whole or not parts:
+            parts.append(read(*sorted(whole)) if whole else self.spark.createDataFrame([], schema))
+        found = parts[0]
+        for part in parts[1:]:
+            found = found.unionByName(part)
+        return found
 
     # -- finished load days ------------------------------------------------------------
     def record_loads(self, days: Iterable[dt.date]) -> None:
