@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMIT_SCHEMA = "layer STRING, table STRING, location STRING, load_date DATE, seq BIGINT"
 
@@ -48,6 +49,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.listener = listener
         self._locations: dict[tuple[str, str], str] | None = None
+        self._written: set[str] = set()
 
     # -- paths and the commit log -------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
@@ -123,6 +125,7 @@ class Warehouse:
             (writer.partitionBy("load_date") if by_day else writer).parquet(places[key])
 
         in_parallel([lambda key=key: write(key) for key in tables])
+        self._written.update(places.values())
         return places
 
     def has(self, layer: str, table: str) -> bool:
@@ -152,30 +155,78 @@ class Warehouse:
         for layer, table in tables:
             self._notify(f"{layer}.{table}")
 
-    def by_day(self, layer: str, table: str, schema: str) -> DataFrame:
-        """All rows of a table that grows by load day; empty if nothing was written yet."""
+    def live_days(self, layer: str, table: str) -> dict[str, list[dt.date] | None]:
+        """Folders holding current rows of a table that grows by load day; None stands for all of a folder's days."""
         log = self._read_log()
         rows = [] if log is None else log.where((F.col("layer") == layer) & (F.col("table") == table)).orderBy("seq").collect()
         newest = {r.load_date: r.location for r in rows if r.load_date}
+        found: dict[str, list[dt.date] | None] = {r.location: None for r in rows if r.load_date is None}
+        for location in {r.location for r in rows if r.load_date}:
+            live = sorted(d for d, at in newest.items() if at == location)
+            if live:
+                found[location] = None if len(live) == sum(r.location == location for r in rows) else live
+        return found
+
+    def by_day(self, layer: str, table: str, schema: str) -> DataFrame:
+        """All rows of a table that grows by load day; empty if nothing was written yet."""
         columns = self.spark.createDataFrame([], schema).columns
 
         def read(*folders: str) -> DataFrame:
             return self.spark.read.schema(schema).option("basePath", self.path(layer, table)).parquet(*folders).select(*columns)
 
-        whole, parts = {r.location for r in rows if r.load_date is None}, []
-        for location in {r.location for r in rows if r.load_date}:
-            live = [d for d, at in newest.items() if at == location]
-            if len(live) == sum(r.location == location for r in rows):
-                whole.add(location)
-            elif live:
-                parts.append(read(location).where(F.col("load_date").isin(live)))
-        if whole or not parts:
-            parts.append(read(*sorted(whole)) if whole else self.spark.createDataFrame([], schema))
-        found = parts[0]
-        for part in parts[1:]:
-            found = found.unionByName(part)
+        live = self.live_days(layer, table)
+        whole = sorted(location for location, days in live.items() if days is None)
+        found = read(*whole) if whole else self.spark.createDataFrame([], schema)
+        for location, days in live.items():
+            if days is not None:
+                found = found.unionByName(read(location).where(F.col("load_date").isin(days)))
         return found
 
+    # -- reading with SQL, and forgetting ----------------------------------------------------
+    def select_text(self, layer: str, table: str, schema: str, grows_by_day: bool) -> str:
+        """SQL that reads a table's current rows straight from where they are stored."""
+        fields = StructType.fromDDL(schema)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        empty = f"SELECT {nothing} WHERE false"
+        columns = ", ".join(f.name for f in fields)
+        if not grows_by_day:
+            location = self._current_locations().get((layer, table))
+            return f"SELECT {columns} FROM parquet.`{location}`" if location else empty
+        live = self.live_days(layer, table)
+        if not live or not self.spark.read.schema(schema).parquet(*live).inputFiles():
+            return empty
+        runs = []
+        for location, days in live.items():
+            run = f"run = '{location.rpartition('run=')[2]}'"
+            runs.append(run if days is None else f"{run} AND load_date IN ({', '.join(f"DATE '{d}'" for d in days)})")
+        return f"SELECT {columns} FROM parquet.`{self.path(layer, table)}` WHERE ({') OR ('.join(runs)})"
+
+    def stored_days(self, layer: str, table: str) -> list[dt.date]:
+        """Load days a dated table has content for, days without rows included."""
+        log = self._read_log()
+        if log is None:
+            return []
+        days = log.where((F.col("layer") == layer) & (F.col("table") == table) & F.col("load_date").isNotNull())
+        return sorted(r.load_date for r in days.select("load_date").distinct().collect())
+
+    def forget_older(self, layer: str, table: str) -> list[str]:
+        """Remove what a table held before it was last written whole.
+
+        Only folders that this object wrote itself are removed. Older ones, left by earlier runs,
+        are returned: nobody reads them any more, and their owner can delete them.
+        """
+        log = self._read_log()
+        rows = [] if log is None else log.where((F.col("layer") == layer) & (F.col("table") == table)).orderBy("seq").collect()
+        left = []
+        for location in sorted({r.location for r in rows} - {r.location for r in rows[-1:]}):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+            files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if location in self._written:
+                files.delete(folder, True)
+            elif files.exists(folder):
+                left.append(location)
+        return left
+
     # -- finished load days ------------------------------------------------------------
     def record_loads(self, days: Iterable[dt.date]) -> None:
         rows = [("_load", "daily", "", d) for d in days]
