@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chairside.llm.batches import add_columns, per_text
 from chairside.llm.terms import TermIds, adam, balanced_sample, words_and_stems, sigmoid
+from chairside.session import shared_folder
 
 
 @dataclass
@@ -79,7 +80,7 @@ def with_terms(docs: DataFrame, text: str, buckets: int, keep) -> DataFrame:
 
 def train(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text",
-    per_label: int = 6_000, buckets: int = 1 << 18,
+    per_label: int = 6_000, buckets: int = 1 << 18, most_terms: int = 512,
 ) -> FactorizationMachine:
     """Fit on at most about ``per_label`` labelled documents of each class (the bounded sample).
 
@@ -87,9 +88,24 @@ def train(
     """
     known = labels.where(f"{label} is not null and {doc_id} is not null").groupBy(doc_id).agg(F.max(label).alias("label"))
     sample = balanced_sample(known, doc_id, "label", per_label)
-    rows = with_terms(docs.select(doc_id, text).join(F.broadcast(sample), doc_id), text, buckets, [doc_id, "label"]).collect()
-    rows.sort(key=lambda r: r[doc_id])
-    return fit([set(r["terms"]) for r in rows], [int(r["label"] > 0) for r in rows])
+    shared_folder(docs.sparkSession)
+    rows = with_terms(docs.select(doc_id, text).join(F.broadcast(sample), doc_id), text, buckets, [doc_id, "label"]).checkpoint(eager=True)
+    chosen = telling_terms(rows, most_terms)
+    few = rows.select(doc_id, "label", F.filter("terms", lambda t: t.isin(chosen)).alias("terms")).collect()
+    few.sort(key=lambda r: r[doc_id])
+    return fit([set(r["terms"]) for r in few], [int(r["label"] > 0) for r in few], most_terms)
+
+
+def telling_terms(rows: DataFrame, most_terms: int) -> list[int]:
+    """The terms whose share of documents differs most between labels, so that only they go to the driver."""
+    sizes = {r[0]: r[1] for r in rows.groupBy(F.col("label") > 0).agg(F.count(F.lit(1))).collect()}
+    clean, marked = sizes.get(False, 0), sizes.get(True, 0)
+    hits = rows.select((F.col("label") > 0).cast("int").alias("y"), F.explode("terms").alias("term")).groupBy("term").agg(
+        F.sum(1 - F.col("y")).alias("clean"), F.sum("y").alias("marked"))
+    pooled = (F.col("clean") + F.col("marked") + 1) / (clean + marked + 2)
+    rates = (F.col("marked") + 0.5) / (marked + 1) - (F.col("clean") + 0.5) / (clean + 1)
+    apart = F.abs(rates) / F.sqrt(pooled * (1 - pooled) + 1e-9)
+    return [r.term for r in hits.orderBy(apart.desc(), "term").limit(most_terms).collect()]
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text: str = "text", buckets: int = 1 << 18, keep=None) -> DataFrame:
