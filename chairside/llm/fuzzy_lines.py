@@ -1,13 +1,13 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a collection of documents.
 
 Every line gets a MinHash signature of its character shingles. Signatures are cut into
-bands, and lines that agree on a whole band are candidates. The lines of a band are read in an
-order that differs per band, and each is compared with the band's first line and the line
-before it: up to three lines get all their pairs, a large family is tied together by several
-bands, and pairs grow with the lines, not with their square. Candidates are verified by exact
-Jaccard similarity. Verified links form components, of which one line stays.
+bands, and lines that agree on a whole band are candidates. All lines of a band are held
+against each other by exact Jaccard similarity, so no link between candidates is lost, but only
+links that join something new are kept: a family of near copies yields a tree instead of all its
+pairs. Bands of many lines are cut into blocks, and each pair of blocks is one bounded unit
+of work. Links form components, of which one line stays.
 
-Texts of lines never take part in a shuffle unless the candidates are too many to broadcast.
+Only lines that have a candidate take part in a shuffle with their text.
 """
 
 from __future__ import annotations
@@ -59,17 +59,35 @@ def signature(found: np.ndarray) -> np.ndarray:
     return least
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two sorted sets."""
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both / (len(a) + len(b) - both)
-
-
-def band_rows(lines: DataFrame) -> DataFrame:
-    """(band, key, turn) for each line and band; a line seen before in the same task is left out."""
+def joining_links(lines: list[str], least_similarity: float) -> list[tuple[int, int]]:
+    """Positions (a, b) of links that connect all of ``lines`` that pairs at least so similar connect."""
+    sets = [np.unique(x) for x in shingles(lines)]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    ends = np.cumsum(sizes)
+    found, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    mine = np.zeros(len(found), np.int8)
+    left, links = np.ones(len(lines), bool), []
+    for first in range(len(lines)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached and left.any():
+            here = reached.pop()
+            own = numbers[ends[here] - sizes[here] : ends[here]]
+            mine[own] = 1
+            shared = np.add.reduceat(mine[numbers], ends - sizes, dtype=np.int64)
+            mine[own] = 0
+            near = np.flatnonzero(left & (shared / (sizes + sizes[here] - shared) >= least_similarity)).tolist()
+            left[near] = False
+            links += [(here, x) for x in near]
+            reached += near
+    return links
+
+
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """(key, chars, bands) for each different line."""
 
     def sign(batches):
-        seen: set[int] = set()
+        seen: set[int] = set()  # spares most repeated lines; the rest go below
         for batch in batches:
             found = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
             new = {k: line for k, line in found.items() if k not in seen}
@@ -82,34 +100,34 @@ def band_rows(lines: DataFrame) -> DataFrame:
             bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), least.shape[:2])
             for i in range(ROWS):
                 bands = mix(bands, least[:, :, i])
-            keys = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(bands.ravel().view(np.int64)), pa.array(keys)], ["band", "key"])
+            ends = pa.array(np.arange(0, bands.size + 1, BANDS, np.int32))
+            columns = [pa.array(new, pa.int64()), pa.array(map(len, new.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))], ["key", "chars", "bands"],
+            )
 
-    return lines.select("key", "line").mapInArrow(sign, "band long, key long")
+    return lines.select("key", "line").mapInArrow(sign, "key long, chars long, bands array<long>").dropDuplicates(["key"])
 
 
-def candidate_pairs(listed: DataFrame) -> DataFrame:
-    """(a, b): every line of a band with the band's first line and the one before it."""
+def candidate_units(signed: DataFrame, block_lines: int, block_chars: int) -> DataFrame:
+    """(unit, key): lines to hold against each other; every two lines that share a band share a unit.
 
-    def neighbours(batches):
-        band = first = last = None
-        for batch in batches:
-            bands, keys = (batch.column(i).to_numpy() for i in (0, 1))
-            if band is not None:
-                bands, keys = np.append(band, bands), np.append(last, keys)
-            starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
-            heads = np.repeat(keys[starts], np.diff(np.append(starts, len(keys))))
-            if band is not None:
-                heads[: starts[1] if len(starts) > 1 else len(heads)] = first
-            same = np.append(False, bands[1:] == bands[:-1])
-            before = np.roll(keys, 1)
-            a, b = np.concatenate([keys[same], keys[same]]), np.concatenate([heads[same], before[same]])
-            band, first, last = bands[-1], heads[-1], keys[-1]
-            a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    ordered = listed.repartition("band").sortWithinPartitions("band", F.xxhash64("key", "band"))
-    return ordered.mapInArrow(neighbours, "a long, b long").distinct()
+    A band of more than ``block_lines`` lines or ``block_chars`` characters is dealt into blocks by
+    hash. Bands of the same lines give one unit.
+    """
+    listed = signed.select("key", "chars", F.explode("bands").alias("band"))
+    sizes = listed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("total")).where("n > 1")
+    blocks = F.greatest(F.ceil(F.col("n") / block_lines), F.ceil(F.col("total") / block_chars)).cast("int")
+    sizes = small_or_whole(sizes.select("band", blocks.alias("blocks")))
+    mine = F.pmod(F.xxhash64("key", F.lit("block")), F.col("blocks")).cast("int")
+    units = (
+        listed.join(sizes, "band")
+        .select("band", "key", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .groupBy("band", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
+        .agg(F.sort_array(F.collect_set("key")).alias("keys")).where(F.size("keys") > 1)
+    )
+    different = units.groupBy(F.xxhash64("keys").alias("unit"), F.size("keys").alias("n")).agg(F.first("keys").alias("keys"))
+    return different.select("unit", F.explode("keys").alias("key"))
 
 
 def small_or_whole(rows: DataFrame) -> DataFrame:
@@ -118,24 +136,28 @@ def small_or_whole(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def line_groups(lines: DataFrame, least_similarity: float = 0.8) -> DataFrame:
+def line_groups(
+    lines: DataFrame, least_similarity: float = 0.8, block_lines: int = 4_096, block_chars: int = 2_000_000,
+) -> DataFrame:
     """(node, component) of the keys whose lines resemble another one; ``lines`` has ``key`` and ``line``."""
-    pairs = candidate_pairs(band_rows(lines)).checkpoint(eager=True)
-    wanted = small_or_whole(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-
-    texts = lines.select("key", "line").join(wanted, "key").groupBy("key").agg(F.first("line").alias("line")).checkpoint(eager=True)
+    units = candidate_units(signed_lines(lines).checkpoint(eager=True), block_lines, block_chars).checkpoint(eager=True)
+    wanted = small_or_whole(units.select("key").distinct())
+    texts = lines.select("key", "line").join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
+    filled = units.join(texts, "key").groupBy("unit").agg(F.collect_list(F.struct("key", "line")).alias("members"))
 
     def verify(batches):
         for batch in batches:
-            x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            different = list({*x, *y})
-            known = dict(zip(different, map(np.unique, shingles(different)), strict=True))
-            near = [similarity(known[s], known[t]) >= least_similarity for s, t in zip(x, y, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    left, right = (texts.select(F.col("key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "line_a", "line_b")
-    return components_of_pairs(both.mapInArrow(verify, "a long, b long"))
+            members = batch.column(0)
+            keys, texts = (members.flatten().field(i) for i in (0, 1))
+            keys, a, b, start = keys.to_pylist(), [], [], 0
+            for n in members.value_lengths().to_pylist():
+                for x, y in joining_links(texts.slice(start, n).to_pylist(), least_similarity):
+                    a.append(keys[start + x])
+                    b.append(keys[start + y])
+                start += n
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return components_of_pairs(filled.select("members").mapInArrow(verify, "a long, b long"))
 
 
 def drop_repeated_lines(
