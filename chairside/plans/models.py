@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +43,12 @@ def is_holdout(visit_id: F.Column) -> F.Column:
     return visit_id % 10 == 0
 
 
-def follow_up_pipeline(seed: int = 7) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+def follow_up_pipeline(buckets: int = 1 << 12) -> Pipeline:
+    """Logistic regression; text columns are hashed, so free text needs no dictionary of its values."""
+    text = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="text_features", numFeatures=buckets)
+    vec = VectorAssembler(inputCols=["text_features", *NUMERIC], outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[text, vec, lr])
 
 
 def train_and_score(examples: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -53,16 +53,18 @@ def dimension_violations(dim: DataFrame, key: str, table_name: str) -> DataFrame
     v = dim.select(
         key, "load_date", "end_date", "is_active",
         F.count_if(F.col("end_date").isNull()).over(by_key).alias("_open"),
-        F.collect_set("load_date").over(by_key).alias("_starts"),
+        F.collect_list("load_date").over(by_key).alias("_starts"),
         F.lead("load_date").over(ordered).alias("_next_start"),
     )
+    starting = F.size(F.filter("_starts", lambda d: d == F.col("end_date")))
+    others = starting - (F.col("load_date") == F.col("end_date")).cast("int")
     rules = F.array(
         F.when(F.col("_open") > 1, F.lit("many_open")),
         F.when(
             F.col("_next_start").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") > F.col("_next_start"))),
             F.lit("overlap"),
         ),
-        F.when(F.col("end_date").isNotNull() & ~F.array_contains("_starts", F.col("end_date")), F.lit("gap")),
+        F.when(F.col("end_date").isNotNull() & (others < 1), F.lit("gap")),
         F.when(
             ~F.col("is_active").eqNullSafe(F.when(F.col("end_date").isNull(), 1).otherwise(0)), F.lit("bad_flag")
         ),

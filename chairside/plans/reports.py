@@ -198,19 +198,26 @@ def next_visit_dates(visits: DataFrame) -> DataFrame:
 
 
 def episodes(visits: DataFrame, gap_days: int = 30) -> DataFrame:
-    w = Window.partitionBy("patient_id").orderBy("visit_date", "visit_id")
-    starts = visits.select(
-        "visit_id", "patient_id", "visit_date",
-        F.when(
-            F.lag("visit_date").over(w).isNull() | (F.datediff("visit_date", F.lag("visit_date").over(w)) > gap_days), 1
-        ).otherwise(0).alias("_start"),
-    )
-    numbered = starts.withColumn("episode_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    """Each visit's episode: a run of visits of one patient without a pause of more than ``gap_days``.
+
+    Episodes follow from the days on which a patient came. These are counted first, so the
+    ordered windows hold one row per day, however many visits a patient has, and the visits join back
+    by patient and day, which spreads a very busy patient over many tasks.
+    """
+    days = visits.groupBy("patient_id", "visit_date").agg(F.count(F.lit(1)).alias("_visits"))
+    by_day = Window.partitionBy("patient_id").orderBy("visit_date")
+    before = F.lag("visit_date").over(by_day)
+    starts = days.withColumn("_start", F.when(before.isNull() | (F.datediff("visit_date", before) > gap_days), 1).otherwise(0))
+    numbered = starts.withColumn("episode_no", F.sum("_start").over(by_day).cast("int"))
     ep = Window.partitionBy("patient_id", "episode_no")
-    return numbered.select(
-        "visit_id", "patient_id", "episode_no",
+    found = numbered.select(
+        F.col("patient_id").alias("_patient"), F.col("visit_date").alias("_day"), "episode_no",
         F.min("visit_date").over(ep).alias("episode_start"),
-        F.count(F.lit(1)).over(ep).alias("episode_visits"),
+        F.sum("_visits").over(ep).alias("episode_visits"),
+    )
+    same = F.col("patient_id").eqNullSafe(F.col("_patient")) & F.col("visit_date").eqNullSafe(F.col("_day"))
+    return visits.select("visit_id", "patient_id", "visit_date").join(found, same).select(
+        "visit_id", "patient_id", "episode_no", "episode_start", "episode_visits",
     )
 
 
