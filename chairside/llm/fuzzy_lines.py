@@ -160,6 +160,17 @@ def line_groups(
     return components_of_pairs(filled.select("members").mapInArrow(verify, "a long, b long"))
 
 
+def repeated_short_lines(short: DataFrame, bare: DataFrame) -> DataFrame:
+    """(row, _more): positions of the lines in the rows ``bare`` that are blank or equal an earlier one of ``short``."""
+    own = short.join(small_or_whole(bare), "row").select("row", "at", "key", (F.col("line") == "").alias("blank")).checkpoint(eager=True)
+    wanted = small_or_whole(own.where("not blank").select("key").distinct())
+    first = short.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "row", "at")).alias("keep"))
+    first = small_or_whole(first.select("key", "keep.row", "keep.at").toDF("key", "keep_row", "keep_at"))
+    again = own.where("not blank").join(first, "key").where("row <> keep_row or at <> keep_at")
+    gone = again.select("row", "at").union(own.where("blank").select("row", "at"))
+    return gone.groupBy("row").agg(F.collect_set("at").alias("_more"))
+
+
 def drop_repeated_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_chars: int = 20, least_similarity: float = 0.8,
 ) -> DataFrame:
@@ -167,14 +178,17 @@ def drop_repeated_lines(
 
     Of all lines at least ``least_similarity`` alike, the one with the smallest document id and
     position stays. Lines of fewer than ``least_chars`` characters (blank lines, brackets,
-    headings) are never removed. NULL and empty texts are unchanged; rows that repeat both id and
-    text are treated alike; a document that loses every line has an empty text. A column
+    headings) stay where they give shape to longer ones. A document that loses all its longer lines also
+    loses the blank ones and every short line that stands earlier, so that nothing is left of a copy; short
+    lines found nowhere before are its own and stay. NULL and empty texts are unchanged; rows that repeat both
+    id and text are treated alike; a document that loses every line has an empty text. A column
     named ``lines_removed`` is replaced.
     """
     shared_folder(docs.sparkSession)
     row = F.xxhash64(doc_id, text)
     split = docs.select(F.col(doc_id).alias("id"), row.alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = split.withColumn("line", F.trim("line")).where(F.length("line") >= least_chars).withColumn("key", F.xxhash64("line"))
+    split = split.withColumn("line", F.trim("line")).withColumn("key", F.xxhash64("line"))
+    lines = split.where(F.length("line") >= least_chars)
     groups = small_or_whole(line_groups(lines, least_similarity).withColumnRenamed("node", "key"))
     placed = lines.select("id", "row", "at", "key").join(groups, "key", "left").select(
         F.coalesce("component", "key").alias("group"), "id", "row", "at",
@@ -183,6 +197,12 @@ def drop_repeated_lines(
     repeated = small_or_whole(kept.where("n > 1").select("group", "keep.row", "keep.at").toDF("group", "keep_row", "keep_at"))
     gone = placed.join(repeated, "group").where("row <> keep_row or at <> keep_at")
     gone = small_or_whole(gone.groupBy("row").agg(F.collect_set("at").alias("_gone")))
+    longer = F.size(F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line)) >= least_chars))
+    bare = docs.select(row.alias("row"), longer.alias("n")).join(gone, "row").where(F.size("_gone") == F.col("n"))
+    more = repeated_short_lines(split.where(F.length("line") < least_chars), bare.select("row").distinct())
+    gone = small_or_whole(gone.join(more, "row", "left").select(
+        "row", F.when(F.col("_more").isNull(), F.col("_gone")).otherwise(F.concat("_gone", "_more")).alias("_gone"),
+    ))
     left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     columns = [c for c in docs.columns if c != "lines_removed"]
     cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")).alias(text)
