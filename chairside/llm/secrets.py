@@ -84,9 +84,10 @@ def find_secrets(text: str, least_cost: float = 9.0, words=COMMON_WORDS) -> list
     low = text.lower()
     if any(h in low for h in HINTS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
+        known = list(spans)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if all(end <= a or b <= start for _, a, b in spans) and guess_cost(m[1], words) >= least_cost:
+            if not any(a <= start and end <= b for _, a, b in known) and guess_cost(m[1], words) >= least_cost:
                 spans.append(("password", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
