@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, with a pruned directed graph per shard.
 
-Vectors are dealt by hash into shards of bounded size. In each shard every vector is linked
+Different vectors are dealt by hash into shards of bounded size. In each shard every vector is linked
 to a few others: a greedy search over the graph so far proposes neighbours, and pruning keeps
 an edge only if no kept neighbour is much closer to the candidate (by the factor ``alpha``) than
 the vector itself, which leaves short edges in all directions and some long ones. A query
@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chairside.session import shared_folder
+
 
 @dataclass
 class Settings:
@@ -94,17 +96,31 @@ def build_graph(vectors: np.ndarray, s: Settings, batch: int = 512) -> tuple[np.
     return edges, start
 
 
+def distinct_vectors(base: DataFrame, most_ids: int) -> DataFrame:
+    """(a, b, v, ids): each different vector of ``base`` with its hashes and its ``most_ids`` smallest ids.
+
+    Ids are cut before they are brought together, so a vector shared by many rows stays small.
+    """
+    hashed = base.withColumn("a", F.xxhash64("v")).withColumn("b", F.xxhash64(F.lit(1), "v"))
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("id"))
+    ids = hashed.select("a", "b", "id").distinct().withColumn("n", place).where(F.col("n") <= most_ids)
+    ids = ids.groupBy("a", "b").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return hashed.groupBy("a", "b").agg(F.first("v").alias("v")).join(ids, ["a", "b"])
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8_192, settings: Settings | None = None,
-    vec_id: str = "vec_id", vector: str = "embedding",
+    vec_id: str = "vec_id", vector: str = "embedding", block_queries: int = 8_192,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found per query, itself excluded.
 
     ``score`` is the cosine in double precision; ties go to the smaller id. Vectors that are NULL, zero
     or hold NULL or non-finite components take no part, nor do those of another length than most.
-    Equal vectors share one node of the graph, so any number of copies is found through it.
+    Equal vectors share one node of the graph, which holds their k + 1 smallest ids: no answer needs more.
+    Each shard's graph is built once and stored; about ``block_queries`` queries at a time are held against it.
     """
     s = settings or Settings()
+    shared_folder(vectors.sparkSession)
 
     def usable(rows: DataFrame) -> DataFrame:
         v = F.col(vector).cast("array<double>")
@@ -112,42 +128,49 @@ def nearest(
         return rows.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull()).select(
             F.col(vec_id).cast("long").alias("id"), v.alias("v")).where(fine)
 
-    base = usable(vectors)
-    shards = base.count() // shard_rows + 1
-    dealt = base.withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards)).cast("int"))
-    asked = usable(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def search(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        parts = [answers(rows[rows["size"] == n], wanted[wanted["size"] == n]) for n in rows["size"].unique()]
-        return pd.concat([p for p in parts if len(p)] or [pd.DataFrame(columns=["query_id", "vec_id", "score"])])
-
-    def answers(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        if not len(wanted):
-            return pd.DataFrame()
-        exact, same = np.unique(np.stack(rows["v"].to_list()), axis=0, return_inverse=True)
-        unit = (exact / np.linalg.norm(exact, axis=1, keepdims=True)).astype(np.float32)
-        ids = rows["id"].to_numpy()
-        by_node = np.lexsort([ids, same.ravel()])
-        first = np.searchsorted(same.ravel()[by_node], np.arange(len(exact) + 1))
-        edges, start = build_graph(unit, s)
-        out = []
+    def unit(exact: np.ndarray) -> np.ndarray:
+        return (exact / np.linalg.norm(exact, axis=1, keepdims=True)).astype(np.float32)
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["a", "b"], ignore_index=True)
+        edges, start = build_graph(unit(np.stack(rows["v"].to_list())), s)
+        return rows[["shard", "size", "v", "ids"]].assign(node=np.arange(len(rows)), edges=list(edges), start=start)
+
+    def search(nodes: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if not len(nodes) or not len(wanted):
+            return out[0]
+        nodes = nodes.sort_values("node")
+        exact, edges = np.stack(nodes["v"].to_list()), np.stack(nodes["edges"].to_list())
+        ids, near, start = nodes["ids"].to_list(), unit(exact), int(nodes["start"].iloc[0])
         for i in range(0, len(wanted), 512):
             part = wanted.iloc[i : i + 512]
             q = np.stack(part["v"].to_list())
-            found, _ = beam_search(unit, edges, (q / np.linalg.norm(q, axis=1, keepdims=True)).astype(np.float32), start, s.search_beam)
-            for own, vec, nodes in zip(part["id"], q, found, strict=True):
-                nodes = nodes[nodes >= 0]
-                score = exact[nodes] @ vec / (np.linalg.norm(exact[nodes], axis=1) * np.linalg.norm(vec))
-                members = [by_node[first[n] : min(first[n + 1], first[n] + k + 1)] for n in nodes]
-                who = ids[np.concatenate(members)]
+            found, _ = beam_search(near, edges, unit(q), start, s.search_beam)
+            for own, vec, at in zip(part["id"], q, found, strict=True):
+                at = at[at >= 0]
+                score = exact[at] @ vec / (np.linalg.norm(exact[at], axis=1) * np.linalg.norm(vec))
+                members = [ids[n] for n in at]
+                who = np.concatenate(members)
                 score = np.repeat(score, [len(m) for m in members])[who != own]
                 who = who[who != own]
                 best = np.lexsort([who, -score])[:k]
                 out.append(pd.DataFrame({"query_id": own, "vec_id": who[best], "score": score[best]}))
-        return pd.concat(out)
-
-    sized = [x.withColumn("size", F.size("v")).groupBy("shard") for x in (dealt, asked)]
-    found = sized[0].cogroup(sized[1]).applyInPandas(search, "query_id long, vec_id long, score double")
+        return pd.concat(out[1:])
+
+    different = distinct_vectors(usable(vectors), k + 1).checkpoint(eager=True)
+    shards = different.count() // shard_rows + 1
+    dealt = different.withColumn("shard", F.pmod("a", F.lit(shards)).cast("int")).withColumn("size", F.size("v"))
+    graphs = dealt.groupBy("shard", "size").applyInPandas(
+        build, "shard int, size int, v array<double>, ids array<long>, node long, edges array<long>, start long",
+    ).checkpoint(eager=True)
+    asked = usable(queries).withColumn("size", F.size("v"))
+    blocks = asked.count() // block_queries + 1
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).cast("int"))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    sides = [x.groupBy("shard", "size", "block") for x in (graphs, asked)]
+    found = sides[0].cogroup(sides[1]).applyInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

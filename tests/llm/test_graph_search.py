@@ -1,6 +1,6 @@
 import numpy as np
 
-from chairside.llm.graph_search import nearest
+from chairside.llm.graph_search import distinct_vectors, nearest
 
 
 def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
@@ -21,3 +21,16 @@ def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
         hits += len(set(own["vec_id"]) & set(np.lexsort([np.arange(1500), -np.round(cosine, 12)])[:5]))
     assert got["query_id"].nunique() == 30 and hits >= 0.9 * 150
     assert nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_copies_and_queries_come_in_bounded_pieces(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(400, 8))
+    points[100:300] = points[7]  # half of all rows share one vector
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    kept = distinct_vectors(vectors.toDF("id", "v"), 6).toPandas()
+    assert len(kept) == 200 and list(max(kept["ids"], key=len)) == [7, 100, 101, 102, 103, 104]
+    whole, cut = (nearest(vectors, vectors.where("vec_id % 10 = 0"), block_queries=n).toPandas() for n in (8_192, 9))
+    order = ["query_id", "rank"]
+    assert whole.sort_values(order).to_numpy().tolist() == cut.sort_values(order).to_numpy().tolist()
+    assert whole[whole["query_id"] == 100].sort_values("rank")["vec_id"].tolist() == [7, 101, 102, 103, 104]
