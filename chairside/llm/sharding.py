@@ -4,9 +4,10 @@ Documents with equal text form a group that stays together. Each group is a vect
 tokens and rows; it goes to the shard whose remaining capacity points the same way, that
 is, where the dot product of the two vectors is highest. Large groups are placed first.
 
-Groups are dealt by hash into parts of bounded size, every part is balanced on its own, and
-sums of balanced parts are balanced. A group too large to leave the shards even is
-first split into pieces that are placed separately.
+The few groups that are large for a part are placed first, over the whole table. All others are dealt by
+hash into parts of bounded size, and every part fills the capacity that is left in the same
+proportions. Only a group too large to leave the shards even, above a 32nd of a shard's share of the
+whole table, is split into pieces that are placed separately.
 """
 
 from __future__ import annotations
@@ -21,12 +22,10 @@ from chairside.session import shared_folder
 SIZES = ["bytes", "tokens", "rows"]
 
 
-def place_by_residual(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each row of ``sizes`` (one column per resource), largest rows first."""
-    total = sizes.sum(0).astype(float)
-    share = sizes / np.where(total > 0, total, 1)
-    residual = np.full((shards, sizes.shape[1]), 1 / shards)
-    placed = np.zeros(len(sizes), np.int32)
+def place_by_residual(share: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Shard of each row of ``share``, largest rows first; ``room`` is what each shard (row) can take of each resource."""
+    residual = room.copy()
+    placed = np.zeros(len(share), np.int32)
     for i in np.argsort(-share.max(1), kind="stable"):
         placed[i] = best = int((residual @ share[i]).argmax())
         residual[best] -= share[i]
@@ -51,21 +50,35 @@ def balanced_shards(
     totals = rows.agg(*[F.sum(c).alias(c) for c in SIZES], F.approx_count_distinct("a").alias("groups")).first()
     parts = (totals["groups"] or 0) // part_groups + 1
 
-    # A piece may take up to a 64th of a shard's share of one part.
-    limit = [max(1, (totals[c] or 0) // (64 * shards * parts)) for c in SIZES]
+    total = np.array([max(1, totals[c] or 0) for c in SIZES], float)
+    limit = [max(1, int(t) // (32 * shards)) for t in total]
     whole = rows.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in SIZES])
     pieces = F.greatest(*[F.ceil(F.col(c) / m) for c, m in zip(SIZES, limit, strict=True)])
     split = whole.select("a", "b", F.least(pieces, F.col("rows")).cast("long").alias("pieces")).where("pieces > 1")
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1))).alias("piece")
     dealt = rows.join(split, ["a", "b"], "left").select(*rows.columns, piece)
     groups = dealt.groupBy("a", "b", "piece").agg(*[F.sum(c).alias(c) for c in SIZES])
-    groups = groups.withColumn("part", F.pmod(F.xxhash64("a", "b", "piece"), F.lit(parts)))
-
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["a", "b", "piece"])
-        return group[["a", "b", "piece"]].assign(shard=place_by_residual(group[SIZES].to_numpy(), shards))
-
-    placed = groups.groupBy("part").applyInPandas(place, "a long, b long, piece long, shard int")
+    # Large is what takes over a quarter of a shard's share of one part; so there are at most a few per part and shard.
+    large = F.greatest(*[F.col(c) / t for c, t in zip(SIZES, total.tolist(), strict=True)]) > 1 / (4 * shards * parts)
+    part = F.when(large, -1).otherwise(F.pmod(F.xxhash64("a", "b", "piece"), F.lit(parts)))
+    groups = groups.withColumn("part", part).checkpoint(eager=True)
+
+    def placing(room: np.ndarray, whole: np.ndarray | None = None):
+        def place(group: pd.DataFrame) -> pd.DataFrame:
+            group = group.sort_values(["a", "b", "piece"])
+            sizes = group[SIZES].to_numpy()
+            return group.drop(columns="part").assign(shard=place_by_residual(sizes / (sizes.sum(0) if whole is None else whole), room))
+
+        return place
+
+    schema = "a long, b long, piece long, bytes long, tokens long, rows long, shard int"
+    room = np.full((shards, len(SIZES)), 1 / shards)
+    first = groups.where("part < 0").groupBy("part").applyInPandas(placing(room, total), schema).checkpoint(eager=True)
+    for taken in first.groupBy("shard").agg(*[F.sum(c).alias(c) for c in SIZES]).collect():
+        room[taken["shard"]] -= np.array([taken[c] for c in SIZES]) / total
+    room = np.maximum(room, 1e-9)
+    rest = groups.where("part >= 0").groupBy("part").applyInPandas(placing(room / room.sum(0)), schema)
+    placed = first.union(rest).select("a", "b", "piece", "shard")
     located = dealt.join(placed, ["a", "b", "piece"]).select(
         "doc_id", F.col("bytes").alias("size"), F.col("crc").alias("text_crc32"), "shard",
     )
