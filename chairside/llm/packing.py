@@ -28,15 +28,15 @@ from chairside.session import shared_folder
 #: Words of printable ASCII and precomposed Latin letters, and how they fall apart once lower-cased.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
-PROBE = "It's we'LL O'Neil 'tis x86-64, ÀÉß straße!!?#1 'd'm <|endoftext|> (a_b) ñandú... '' don't5"
+PROBE = "It's we'LL O'Neil 'tis x86-64, ÀÉß straße!!?#1 'd'm (a_b) ñandú... '' don't5"
 
 
 class WordTokens(dict):
     """Memo from a word's UTF-8 bytes to its 32-bit token ids, filled by a tokenizer file.
 
     The file's pre-tokenizer must drop white space, so that words are independent. Most words
-    are plain, and for them the file's merge model is asked directly, part by part. All others,
-    and all words if the file splits ``PROBE`` in another way, take the whole tokenizer, which is
+    are plain, and for them the file's merge model is asked directly, part by part. All others, such as
+    those that hold an added token like ``<|endoftext|>``, and all words if the file splits ``PROBE`` in another way, take the whole tokenizer, which is
     several times slower.
     """
 
@@ -46,7 +46,7 @@ class WordTokens(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.byte_text = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.merge, self.parts, self.direct = self.tokenizer.model.tokenize, {}, True
@@ -63,8 +63,10 @@ class WordTokens(dict):
 
     def __missing__(self, raw: bytes) -> bytes:
         word, known = raw.decode(), self.parts.get
-        if self.direct and (word.isascii() and word.isprintable() or PLAIN.fullmatch(word)):
-            own = self[raw] = b"".join([known(p) or self.part(p) for p in PARTS.findall(word.lower())])
+        low = word.lower()
+        plain = self.direct and (word.isascii() and word.isprintable() or PLAIN.fullmatch(word))
+        if plain and not any(t in low for t in self.added):
+            own = self[raw] = b"".join([known(p) or self.part(p) for p in PARTS.findall(low)])
         else:
             own = self[raw] = self.whole(word)
         return own
