@@ -1,9 +1,10 @@
 """Pack tokenised documents into training sequences of fixed length with little padding.
 
 Each document's token ids, closed by an end id, are placed whole; only longer ones are cut.
-The sum-of-squares rule decides where: of all open sequences that have room, and a new one,
-take the one after which the squared counts of open sequences per remaining gap add up to the
-least. This keeps every kind of gap available for later documents. Longer pieces go first.
+The sum-of-squares rule decides where: of all open sequences that have room, take the one after
+which the squared counts of open sequences per remaining gap add up to the least. This keeps
+every kind of gap available for later documents. A new sequence is opened only when no open one
+has room. Longer pieces go first.
 
 Pieces are dealt by hash into groups of bounded size which are packed independently, so the
 work spreads over the cluster; a group leaves at most a few sequences partly filled.
