@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 ARROW_TYPES = {
     "string": pa.string(), "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
     "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64()), "array<long>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
