@@ -23,6 +23,17 @@ def append_unseen(batch: DataFrame, stored: DataFrame, compare: Sequence[str]) -
     return batch.join(right, cond, "left_anti")
 
 
+def append_unseen_per_key(batch: DataFrame, stored: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
+    """As ``append_unseen``, for tables with few rows per ``key``: what is stored is gathered by key and joined on it alone.
+
+    If ``stored`` lies in buckets of ``key``, none of its rows move. Rows of ``batch`` without a key are all kept.
+    """
+    values = F.struct(*[c for c in compare if c != key])
+    seen = stored.groupBy(key).agg(F.collect_set(values).alias("_seen"))
+    known = batch.join(seen, key, "left")
+    return known.where(F.col("_seen").isNull() | ~F.array_contains("_seen", values)).select(*batch.columns)
+
+
 def with_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Children whose ``key`` exists in ``parent``, never multiplied by repeated parents."""
     return child.join(parent.select(key), key, "left_semi")

@@ -158,39 +158,13 @@ def warehouse_after_loads(
     }
 
 
-# -- jobs: the warehouse tables after loading the whole extract span ----------------------------
-
-def dim_dentists(spark, source_dir: str) -> DataFrame:
-    """Type-2 dentist dimension after every daily load of the span."""
-    return dimension_history(ClinicSource(spark, source_dir), "dim_dentists")
-
-
-def dim_patients(spark, source_dir: str) -> DataFrame:
-    """Type-2 patient dimension after every daily load of the span."""
-    return dimension_history(ClinicSource(spark, source_dir), "dim_patients")
-
+# -- a job over the whole extract span ----------------------------------------------------------
 
 def dim_patients_reference_nulls(spark, source_dir: str) -> DataFrame:
     """Patient dimension replayed with SQL NULL comparisons (duplicate open versions for NULLs)."""
     return dimension_history(ClinicSource(spark, source_dir), "dim_patients", null_safe=False)
 
 
-def fact_visits(spark, source_dir: str) -> DataFrame:
-    """Visit fact after every daily load of the span (business day only)."""
-    return fact_history(ClinicSource(spark, source_dir))
-
-
-def fact_visits_lookback(spark, source_dir: str, lookback_days: int = 3) -> DataFrame:
-    """Visit fact loaded with a lookback window, so visits reaching the source late still load."""
-    return fact_history(ClinicSource(spark, source_dir), lookback_days=lookback_days)
-
-
-def dim_visit_details(spark, source_dir: str) -> DataFrame:
-    """Detail table after every daily load of the span, each loaded after that day's fact."""
-    src = ClinicSource(spark, source_dir)
-    return detail_history(snapshots(src, "visit_details"), fact_history(src))
-
-
 # -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------
 # Written independently of the Spark plans above, as a check of what they compute.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.operators.history import history_from_snapshots, scd2_apply
-from chairside.operators.incremental import append_unseen, first_sightings, with_parent
+from chairside.operators.incremental import append_unseen, append_unseen_per_key, first_sightings, with_parent
 from chairside.plans.clinic import (
     DETAIL_COMPARED,
     DIMENSIONS,
@@ -82,26 +82,50 @@ def raw(wh: Warehouse, name: str) -> DataFrame:
     return wh.by_day("raw", name, RAW_SCHEMAS[name])
 
 
+#: Day column of the stored dimensions: the day that closed a version, or ``OPEN``.
+CLOSED_ON, OPEN = "closed_on", dt.date(9999, 12, 31)
+
+
 def dwh(wh: Warehouse, table: str) -> DataFrame:
-    if table in HISTORY_TABLES:
-        return wh.read("dwh", table, DWH_SCHEMAS[table])
-    return wh.by_day("dwh", table, DWH_SCHEMAS[table])
+    return wh.by_day("dwh", table, DWH_SCHEMAS[table], CLOSED_ON if table in HISTORY_TABLES else "load_date")
+
+
+def versions_since(wh: Warehouse, table: str, day: dt.date) -> DataFrame:
+    """The dimension's open versions and those closed on ``day`` or later; older ones are not read."""
+    schema = f"{DWH_SCHEMAS[table]}, {CLOSED_ON} DATE"
+    return wh.by_day("dwh", table, schema, CLOSED_ON).where(F.col(CLOSED_ON) >= F.lit(day)).drop(CLOSED_ON)
+
+
+def write_versions(
+    wh: Warehouse, versions: dict[str, DataFrame], days: list[dt.date], check: Callable[[str, DataFrame], object] | None = None,
+) -> None:
+    """Store dimensions: all open versions, and all that ``days`` closed. Versions closed on other days stay as they are."""
+    tables = {}
+    for table, rows in versions.items():
+        columns = [c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")]
+        tables["dwh", table] = rows.select(*columns, F.coalesce("end_date", F.lit(OPEN)).alias(CLOSED_ON))
+    wh.replace_days(tables, [*days, OPEN], CLOSED_ON, check)
 
 
 def next_dimension(wh: Warehouse, table: str, day: dt.date, null_safe: bool = True) -> DataFrame:
+    """The open versions after the load of ``day``, and those it closes."""
     source, key, tracked = DIMENSIONS[table]
     snap = raw(wh, source).where(F.col("load_date") == F.lit(day))
-    nxt = scd2_apply(dwh(wh, table), snap, key, tracked, day, null_safe=null_safe)
-    return nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")])
+    newer = F.col("load_date") > F.lit(day)
+    stored = versions_since(wh, table, day).where(
+        F.when(newer, F.raise_error(F.lit(f"load date {day} is older than the newest version"))).otherwise(True)
+    )
+    return scd2_apply(as_before(stored, day), snap, key, tracked, day, null_safe=null_safe)
 
 
 def load_dimensions(wh: Warehouse, day: dt.date, null_safe: bool = True, validate: bool = False) -> None:
     """Apply day's snapshots to both history dimensions and publish them in one commit.
 
+    The day is applied to the versions as they stood before it, so running it again gives the same rows.
     With ``validate`` a dimension that breaks its rules is refused before readers can see it.
     """
-    tables = {("dwh", t): next_dimension(wh, t, day, null_safe) for t in HISTORY_TABLES}
-    wh.publish_many(tables, day, check=check_dimension if validate else None)
+    tables = {t: next_dimension(wh, t, day, null_safe) for t in HISTORY_TABLES}
+    write_versions(wh, tables, [day], check_dimension if validate else None)
 
 
 def check_dimension(table: str, written: DataFrame) -> None:
@@ -122,13 +146,23 @@ def load_fact(wh: Warehouse, day: dt.date, data_date: dt.date, lookback_days: in
     cands = raw(wh, "visits").where((F.col("load_date") == F.lit(day)) & in_window)
     # A visit is never loaded before its date, so older load days cannot hold a candidate.
     stored = dwh(wh, "fact_visits").where((F.col("load_date") >= F.lit(oldest)) & in_window)
-    wh.append("dwh", "fact_visits", append_unseen(cands, stored, VISIT_COMPARED))
+    wh.append("dwh", "fact_visits", append_unseen(cands, stored, VISIT_COMPARED), "visit_id")
 
 
-def load_details(wh: Warehouse, day: dt.date) -> None:
-    fact = dwh(wh, "fact_visits").where(F.col("load_date") <= F.lit(day))
+def by_visit(wh: Warehouse, table: str) -> DataFrame:
+    """The fact or detail table in the buckets it is stored in."""
+    return wh.in_buckets("dwh", table, DWH_SCHEMAS[table], "visit_id")
+
+
+def new_details(wh: Warehouse, day: dt.date) -> DataFrame:
+    """The day's details of visits in the fact whose values are not stored yet; only the day's copy is shuffled."""
+    fact = by_visit(wh, "fact_visits").where(F.col("load_date") <= F.lit(day))
     cands = with_parent(raw(wh, "visit_details").where(F.col("load_date") == F.lit(day)), fact, "visit_id")
-    wh.append("dwh", "dim_visit_details", append_unseen(cands, dwh(wh, "dim_visit_details"), DETAIL_COMPARED))
+    return append_unseen_per_key(cands, by_visit(wh, "dim_visit_details"), "visit_id", DETAIL_COMPARED)
+
+
+def load_details(wh: Warehouse, day: dt.date) -> None:
+    wh.append("dwh", "dim_visit_details", new_details(wh, day), "visit_id")
 
 
 # -- the daily load ------------------------------------------------------------------------
@@ -214,31 +248,40 @@ def _backfill_days(src: ClinicSource, wh: Warehouse, first: dt.date, last: dt.da
     def in_range(df: DataFrame) -> DataFrame:
         return df.where(F.col("load_date").between(F.lit(first), F.lit(last)))
 
-    dims = {}
-    for table in HISTORY_TABLES:
-        source, key, tracked = DIMENSIONS[table]
-        # An earlier run may have stopped after this step.
-        current = as_before(dwh(wh, table), first) if wh.has("dwh", table) else None
-        nxt = history_from_snapshots(in_range(raw(wh, source)), key, tracked, current=current)
-        dims[("dwh", table)] = nxt.select(*[c.split(" ")[0] for c in DWH_SCHEMAS[table].split(", ")])
-    wh.publish_many(dims, last, check=check_dimension)
-
-    stored_fact = dwh(wh, "fact_visits")
-    cands = append_unseen(fact_candidates(in_range(raw(wh, "visits")), lookback_days), stored_fact, VISIT_COMPARED)
-    wh.append("dwh", "fact_visits", first_sightings(cands, VISIT_COMPARED))
-
-    fact = dwh(wh, "fact_visits")
-    loaded_from = fact.groupBy("visit_id").agg(F.min("load_date").alias("_fact_from"))
-    details = in_range(raw(wh, "visit_details")).join(loaded_from, "visit_id")
-    details = details.where(F.col("load_date") >= F.col("_fact_from")).drop("_fact_from")
-    details = append_unseen(details, dwh(wh, "dim_visit_details"), DETAIL_COMPARED)
-    added = first_sightings(details, DETAIL_COMPARED, carry=("note",)).select(
-        "visit_id", "diagnose", "treatment", "follow_up_required", "note", "load_date"
-    )
-    wh.append("dwh", "dim_visit_details", added)
+    store_dimensions(wh, {t: in_range(raw(wh, DIMENSIONS[t][0])) for t in HISTORY_TABLES}, day_range(first, last))
+    store_facts(wh, in_range(raw(wh, "visits")), lookback_days)
+    store_details(wh, in_range(raw(wh, "visit_details")))
     wh.record_loads(day_range(first, last))
 
 
+def store_dimensions(wh: Warehouse, snaps: dict[str, DataFrame], days: list[dt.date]) -> None:
+    """Apply the snapshots of ``days`` to dimensions, in one pass per table.
+
+    Versions are continued as they stood before the first day, so days that were applied before leave the same rows.
+    """
+    dims, rewritten = {}, set(days)
+    for table, rows in snaps.items():
+        _, key, tracked = DIMENSIONS[table]
+        dims[table] = history_from_snapshots(rows, key, tracked, current=as_before(versions_since(wh, table, days[0]), days[0]))
+        rewritten |= {d for d in wh.stored_days("dwh", table) if days[0] <= d < OPEN}
+    write_versions(wh, dims, sorted(rewritten), check_dimension)
+
+
+def store_facts(wh: Warehouse, snaps: DataFrame, lookback_days: int = 0) -> None:
+    """Append the visits that the load days of ``snaps`` offer and that are not stored yet."""
+    cands = append_unseen(fact_candidates(snaps, lookback_days), dwh(wh, "fact_visits"), VISIT_COMPARED)
+    wh.append("dwh", "fact_visits", first_sightings(cands, VISIT_COMPARED), "visit_id")
+
+
+def store_details(wh: Warehouse, snaps: DataFrame) -> None:
+    """Append the details of stored visits whose values are not stored yet, each from the day its visit was."""
+    loaded_from = by_visit(wh, "fact_visits").groupBy("visit_id").agg(F.min("load_date").alias("_fact_from"))
+    details = snaps.join(loaded_from, "visit_id").where(F.col("load_date") >= F.col("_fact_from")).drop("_fact_from")
+    details = append_unseen_per_key(details, by_visit(wh, "dim_visit_details"), "visit_id", DETAIL_COMPARED)
+    added = first_sightings(details, DETAIL_COMPARED, carry=("note",))
+    wh.append("dwh", "dim_visit_details", added.select("visit_id", "diagnose", "treatment", "follow_up_required", "note", "load_date"), "visit_id")
+
+
 def backfill_stats(wh: Warehouse, days: list[dt.date]) -> DataFrame:
     spark = wh.spark
     grid = spark.createDataFrame([(t, d) for t in WAREHOUSE_TABLES for d in days], "table_name STRING, load_date DATE")
@@ -321,6 +364,54 @@ def raw_layer_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return raw(wh, name)
 
 
+def whole_span(src: ClinicSource, source: str) -> DataFrame:
+    return snapshots(src, source, FIRST_EXTRACT_DAY, LAST_EXTRACT_DAY)
+
+
+def publish_dimension(src: ClinicSource, wh: Warehouse, table: str) -> DataFrame:
+    """Store a history dimension over all days of the span in ``wh``, and read it back."""
+    store_dimensions(wh, {table: whole_span(src, DIMENSIONS[table][0])}, day_range(FIRST_EXTRACT_DAY, LAST_EXTRACT_DAY))
+    return dwh(wh, table)
+
+
+def publish_facts(src: ClinicSource, wh: Warehouse, lookback_days: int = 0) -> DataFrame:
+    """Append the visits of all business days of the span to ``wh``; the stored fact."""
+    store_facts(wh, whole_span(src, "visits"), lookback_days)
+    return dwh(wh, "fact_visits")
+
+
+def publish_details(src: ClinicSource, wh: Warehouse) -> DataFrame:
+    """Append the visits of the span and then their details to ``wh``; the stored details."""
+    publish_facts(src, wh)
+    store_details(wh, whole_span(src, "visit_details"))
+    return dwh(wh, "dim_visit_details")
+
+
+def dim_dentists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored dentist dimension after every daily load of the span."""
+    return publish_dimension(ClinicSource(spark, source_dir), _fresh(spark, "dentists"), "dim_dentists")
+
+
+def dim_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored patient dimension after every daily load of the span."""
+    return publish_dimension(ClinicSource(spark, source_dir), _fresh(spark, "patients"), "dim_patients")
+
+
+def fact_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored visit fact after every daily load of the span."""
+    return publish_facts(ClinicSource(spark, source_dir), _fresh(spark, "facts"))
+
+
+def fact_visits_lookback(spark: SparkSession, source_dir: str, lookback_days: int = 3) -> DataFrame:
+    """The stored visit fact if each load also looks ``lookback_days`` back, so that visits entered late still load."""
+    return publish_facts(ClinicSource(spark, source_dir), _fresh(spark, "facts"), lookback_days)
+
+
+def dim_visit_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored detail table after every daily load of the span."""
+    return publish_details(ClinicSource(spark, source_dir), _fresh(spark, "details"))
+
+
 def raw_dentists(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_layer_job(spark, source_dir, "dentists")
 

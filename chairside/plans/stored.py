@@ -19,7 +19,7 @@ from chairside.plans.clinic import (
     RAW_VISIT_DETAILS_SQL,
     RAW_VISITS_SQL,
 )
-from chairside.plans.loads import STAGING_SCHEMAS, backfill, dwh, raw, staged
+from chairside.plans.loads import CLOSED_ON, OPEN, STAGING_SCHEMAS, backfill, dwh, raw, staged, write_versions
 from chairside.session import new_workspace, shared_folder
 from chairside.sources.extracts import LAST_EXTRACT_DAY, ClinicSource, as_date
 from chairside.sources.warehouse import Warehouse
@@ -40,8 +40,8 @@ def open_tables(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     for layer, tables in LAYERS.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for table, schema in tables.items():
-            by_day = layer == "raw" or layer == "dwh" and table not in HISTORY_TABLES
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {wh.select_text(layer, table, schema, by_day)}")
+            by = None if layer == "staging" else CLOSED_ON if table in HISTORY_TABLES else "load_date"
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {wh.select_text(layer, table, schema, by)}")
     return [(layer, table) for layer, tables in LAYERS.items() for table in tables]
 
 
@@ -65,10 +65,9 @@ def erase_personal_data(wh: Warehouse, patients: DataFrame | None = None) -> lis
     if patients is None:
         patients = snapshots.select("patient_id").join(staged(wh, "patients"), "patient_id", "left_anti").distinct()
     patients = patients.select("patient_id").checkpoint(eager=True)
-    wh.publish_many({
-        ("staging", "patients"): without_personal_data(staged(wh, "patients"), patients),
-        ("dwh", "dim_patients"): without_personal_data(dwh(wh, "dim_patients"), patients),
-    })
+    wh.publish("staging", "patients", without_personal_data(staged(wh, "patients"), patients))
+    closed = [d for d in wh.stored_days("dwh", "dim_patients") if d < OPEN]
+    write_versions(wh, {"dim_patients": without_personal_data(dwh(wh, "dim_patients"), patients)}, closed)
     wh.replace_days({("raw", "patients"): without_personal_data(snapshots, patients)}, wh.stored_days("raw", "patients"))
     return [x for key in (("staging", "patients"), ("dwh", "dim_patients"), ("raw", "patients")) for x in wh.forget_older(*key)]
 

@@ -1,16 +1,16 @@
 """The warehouse folders: staging, dated snapshots and the history tables.
 
-Four ways of writing keep every table whole for its readers and make every step safe to
-run again:
+Four ways of writing keep every table whole for its readers and make every step safe to run again:
 
 * ``publish`` writes a table in full to a new folder and then appends one row naming that
   folder to a small commit log. Readers follow the newest commit, so they see the old table
-  or the new one, never a half-written one. Staging tables and the history dimensions are
-  published this way.
+  or the new one, never a half-written one. Staging tables are published this way.
 * ``append`` writes new rows to a folder of their own and makes them visible with one row in the
-  same log. The fact and detail tables grow this way; nothing stored is touched.
+  same log. The fact and detail tables grow this way; nothing stored is touched. Their rows lie in buckets
+  by visit, so that a later load can compare with them where they lie (``in_buckets``).
 * ``replace_days`` does the same for whole load days: the newest folder written for a day is that
-  day's content, even if it holds no rows. Snapshots are stored this way.
+  day's content, even if it holds no rows. Snapshots are stored this way. So are the history dimensions, by
+  the day that closed a version: a load writes the open versions and those it closes, and no older ones.
 * ``record_loads`` notes finished load days, so a rerun or a backfill can tell what is done.
 
 The folder is given by the caller and must be reachable from every executor.
@@ -19,8 +19,10 @@ The folder is given by the caller and must be reachable from every executor.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 import uuid
+import zlib
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -115,14 +117,14 @@ class Warehouse:
         for layer, table, _, _ in rows:
             self._notify(f"{layer}.{table}")
 
-    def _write(self, tables: dict[tuple[str, str], DataFrame], by_day: bool = False) -> dict[tuple[str, str], str]:
-        """Write each table to a new folder, as concurrent jobs; returns the folders."""
+    def _write(self, tables: dict[tuple[str, str], DataFrame], by: str | None = None) -> dict[tuple[str, str], str]:
+        """Write each table to a new folder, divided by the day column ``by``, as concurrent jobs; returns the folders."""
         run = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        places = {key: f"{self.path(*key)}/{'run=' if by_day else 'v-'}{run}" for key in tables}
+        places = {key: f"{self.path(*key)}/{'run=' if by else 'v-'}{run}" for key in tables}
 
         def write(key: tuple[str, str]) -> None:
             writer = tables[key].write.mode("errorifexists")
-            (writer.partitionBy("load_date") if by_day else writer).parquet(places[key])
+            (writer.partitionBy(by) if by else writer).parquet(places[key])
 
         in_parallel([lambda key=key: write(key) for key in tables])
         self._written.update(places.values())
@@ -138,19 +140,68 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(location)
 
-    # -- tables that grow by load day ---------------------------------------------------
-    def append(self, layer: str, table: str, df: DataFrame) -> None:
-        """Add the rows of ``df``, visible at once when the commit lands."""
-        places = self._write({(layer, table): df}, by_day=True)
-        self._append_log([(layer, table, location, None) for location in places.values()])
+    # -- tables stored by day ---------------------------------------------------
+    def append(self, layer: str, table: str, df: DataFrame, bucket_by: str | None = None) -> None:
+        """Add the rows of ``df``, visible at once when the commit lands; ``bucket_by`` names the column to bucket them by."""
+        if bucket_by is None:
+            location = self._write({(layer, table): df}, "load_date")[layer, table]
+        else:
+            location = self._write_buckets(layer, table, df, bucket_by)
+        self._append_log([(layer, table, location, None)])
         self._notify(f"{layer}.{table}")
 
-    def replace_days(self, tables: dict[tuple[str, str], DataFrame], days: Iterable[dt.date]) -> None:
-        """Make ``tables`` the whole content of the load days ``days``, in one commit."""
+    def _buckets(self, layer: str, table: str) -> int | None:
+        """The number of buckets that all current folders of a table share; None if they differ or have none."""
+        found = {re.search(r"run=b(\d+)-", location) for location in self.live_days(layer, table)}
+        numbers = {m and int(m[1]) for m in found}
+        return numbers.pop() if len(numbers) == 1 else None
+
+    def _write_buckets(self, layer: str, table: str, df: DataFrame, column: str) -> str:
+        """Write to a new folder with one file per bucket and day; the first write decides how many buckets there are."""
+        buckets = self._buckets(layer, table) or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        run = uuid.uuid4().hex
+        location, name = f"{self.path(layer, table)}/run=b{buckets}-{time.time_ns()}-{run[:8]}", f"written_{run}"
+        writer = df.repartition(buckets, column).write.partitionBy("load_date").bucketBy(buckets, column).sortBy(column)
+        try:  # Spark writes buckets only through its catalog; the entry goes again, the files stay
+            writer.option("path", location).saveAsTable(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._written.add(location)
+        return location
+
+    def in_buckets(self, layer: str, table: str, schema: str, column: str) -> DataFrame:
+        """All rows of a table stored in buckets by ``column``, so that a join or grouping on it moves none of them.
+
+        Spark knows buckets from its catalog only, so the folder is registered there, once per warehouse. A table
+        whose folders do not share their buckets is read as usual.
+        """
+        buckets, live = self._buckets(layer, table), sorted(self.live_days(layer, table))
+        if buckets is None:
+            return self.by_day(layer, table, schema)
+        name = f"{layer}_{table}_{zlib.crc32(self.root.encode()):08x}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}, run STRING) USING parquet PARTITIONED BY (run, load_date) "
+            f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS LOCATION '{self.path(layer, table)}'"
+        )
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        runs = [location.rpartition("run=")[2] for location in live]
+        return self.spark.table(name).where(F.col("run").isin(runs)).select(*self.spark.createDataFrame([], schema).columns)
+
+    def replace_days(
+        self, tables: dict[tuple[str, str], DataFrame], days: Iterable[dt.date], by: str = "load_date",
+        check: Callable[[str, DataFrame], object] | None = None,
+    ) -> None:
+        """Make ``tables`` the whole content of ``days``, by the day column ``by``, in one commit.
+
+        ``check`` gets each table's name and what was written, and may raise before anything is visible.
+        """
         days = list(days)
-        if len(days) > 1:  # else every task would write a file for each day
-            tables = {key: df.hint("rebalance", "load_date") for key, df in tables.items()}
-        places = self._write(tables, by_day=True)
+        if len(days) > 2:  # else every task would write a file for each day
+            tables = {key: df.hint("rebalance", by) for key, df in tables.items()}
+        places = self._write(tables, by)
+        if check is not None:
+            for key, location in places.items():
+                check(key[1], self.spark.read.schema(tables[key].schema).parquet(location))
         self._append_log([(*key, location, day) for key, location in places.items() for day in days])
         for layer, table in tables:
             self._notify(f"{layer}.{table}")
@@ -167,29 +218,29 @@ class Warehouse:
                 found[location] = None if len(live) == sum(r.location == location for r in rows) else live
         return found
 
-    def by_day(self, layer: str, table: str, schema: str) -> DataFrame:
-        """All rows of a table that grows by load day; empty if nothing was written yet."""
+    def by_day(self, layer: str, table: str, schema: str, by: str = "load_date") -> DataFrame:
+        """All rows of a table that is stored by day; empty if nothing was written yet."""
         columns = self.spark.createDataFrame([], schema).columns
-
-        def read(*folders: str) -> DataFrame:
-            return self.spark.read.schema(schema).option("basePath", self.path(layer, table)).parquet(*folders).select(*columns)
-
         live = self.live_days(layer, table)
-        whole = sorted(location for location, days in live.items() if days is None)
-        found = read(*whole) if whole else self.spark.createDataFrame([], schema)
-        for location, days in live.items():
-            if days is not None:
-                found = found.unionByName(read(location).where(F.col("load_date").isin(days)))
-        return found
+        if not live:
+            return self.spark.createDataFrame([], schema)
+        full = f"{schema}, run STRING" + (f", {by} DATE" if by not in columns else "")
+        rows = self.spark.read.schema(full).option("basePath", self.path(layer, table)).parquet(*sorted(live))
+        if any(days is not None for days in live.values()):
+            runs = {location: location.rpartition("run=")[2] for location in live}
+            whole = F.col("run").isin([runs[x] for x, days in live.items() if days is None])
+            part = F.concat_ws(" ", "run", by).isin([f"{runs[x]} {d}" for x, days in live.items() for d in days or ()])
+            rows = rows.where(whole | part)
+        return rows.select(*columns)
 
     # -- reading with SQL, and forgetting ----------------------------------------------------
-    def select_text(self, layer: str, table: str, schema: str, grows_by_day: bool) -> str:
-        """SQL that reads a table's current rows straight from where they are stored."""
+    def select_text(self, layer: str, table: str, schema: str, by: str | None) -> str:
+        """SQL that reads a table's current rows straight from where they are stored; ``by`` is its day column, if any."""
         fields = StructType.fromDDL(schema)
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
         empty = f"SELECT {nothing} WHERE false"
         columns = ", ".join(f.name for f in fields)
-        if not grows_by_day:
+        if by is None:
             location = self._current_locations().get((layer, table))
             return f"SELECT {columns} FROM parquet.`{location}`" if location else empty
         live = self.live_days(layer, table)
@@ -198,7 +249,7 @@ class Warehouse:
         runs = []
         for location, days in live.items():
             run = f"run = '{location.rpartition('run=')[2]}'"
-            runs.append(run if days is None else f"{run} AND load_date IN ({', '.join(f"DATE '{d}'" for d in days)})")
+            runs.append(run if days is None else f"{run} AND {by} IN ({', '.join(f"DATE '{d}'" for d in days)})")
         return f"SELECT {columns} FROM parquet.`{self.path(layer, table)}` WHERE ({') OR ('.join(runs)})"
 
     def stored_days(self, layer: str, table: str) -> list[dt.date]:

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from chairside.plans import clinic, quality, reports, serving
+from chairside.plans import loads, quality, reports, serving
 
 
 def plan_text(df) -> str:
@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 
 
 JOBS = [
-    clinic.dim_patients, clinic.fact_visits, clinic.dim_visit_details, serving.star_view_as_of,
+    loads.dim_patients, loads.fact_visits, loads.dim_visit_details, serving.star_view_as_of,
     serving.star_view_current, reports.active_patients_rolling, reports.patient_360, quality.extract_changes,
     quality.patient_register_flow, reports.roster_conformance,
 ]

@@ -9,11 +9,11 @@ from chairside.testing import compare_with_sql
 CASES = {
     "raw_dentists": (lambda s, d: loads.raw_layer_job(s, d, "dentists"), clinic.RAW_DENTISTS_SQL),
     "raw_visit_details": (lambda s, d: loads.raw_layer_job(s, d, "visit_details"), clinic.RAW_VISIT_DETAILS_SQL),
-    "dim_dentists": (clinic.dim_dentists, clinic.DIM_DENTISTS_SQL),
-    "dim_patients": (clinic.dim_patients, clinic.DIM_PATIENTS_SQL),
-    "fact_visits": (clinic.fact_visits, clinic.FACT_VISITS_SQL),
-    "fact_visits_lookback": (clinic.fact_visits_lookback, clinic.FACT_VISITS_LOOKBACK_SQL),
-    "dim_visit_details": (clinic.dim_visit_details, clinic.DIM_VISIT_DETAILS_SQL),
+    "dim_dentists": (loads.dim_dentists, clinic.DIM_DENTISTS_SQL),
+    "dim_patients": (loads.dim_patients, clinic.DIM_PATIENTS_SQL),
+    "fact_visits": (loads.fact_visits, clinic.FACT_VISITS_SQL),
+    "fact_visits_lookback": (loads.fact_visits_lookback, clinic.FACT_VISITS_LOOKBACK_SQL),
+    "dim_visit_details": (loads.dim_visit_details, clinic.DIM_VISIT_DETAILS_SQL),
     "backfill": (loads.backfill_job, loads.BACKFILL_SQL),
     "stage_sources": (loads.stage_sources_job, loads.STAGE_SOURCES_SQL),
     "daily_revenue_by_dentist": (reports.daily_revenue_by_dentist, reports.DAILY_REVENUE_BY_DENTIST_SQL),
