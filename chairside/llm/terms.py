@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Bytes of the longest chunk that a memo keeps; longer ones hardly ever come again.
+LONGEST_KEPT = 64
 
 
 class TermIds(dict):
-    """Memo from a white-space-separated chunk of text to the hash buckets of its terms."""
+    """Memo from a white-space-separated chunk of text to the hash buckets of its terms; long chunks are not kept."""
 
     def __init__(self, buckets: int, terms: Callable[[str], list[str]]):
         super().__init__()
         self.buckets, self.terms = buckets, terms
 
     def __missing__(self, raw: bytes) -> tuple[int, ...]:
-        own = self[raw] = tuple(zlib.crc32(t.encode()) % self.buckets for t in self.terms(raw.decode()))
+        own = tuple(zlib.crc32(t.encode()) % self.buckets for t in self.terms(raw.decode()))
+        if len(raw) <= LONGEST_KEPT:
+            self[raw] = own
         return own
 
     def of(self, text: bytes, most_chunks: int = 500_000) -> set[int]:

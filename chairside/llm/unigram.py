@@ -6,12 +6,14 @@ double-array trie over their UTF-8 bytes: from state ``s`` byte ``b`` leads to `
 ``check`` holds ``s`` there. A character that no piece covers falls back to its bytes.
 
 Pieces never contain a marker after another character, so each word can be cut on its own.
-All new distinct words of a batch go through the trie together, one numpy step per byte.
+All new distinct words of a batch go through the trie together, one numpy step per byte; words that
+have no others of their length, such as a long text without blanks, go through it alone.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,8 @@ from chairside.llm.batches import add_columns
 from chairside.llm.vocabulary import WordIds
 
 MARK = "▁".encode()
+#: Words of similar length that are worth a numpy step per byte.
+TOGETHER = 64
 #: Log score of a character without a piece, below the lowest score of all pieces.
 UNKNOWN_PENALTY = 10.0
 
@@ -117,7 +121,8 @@ class UnigramModel:
             most = max(1, (1 << 21) // longest)
             end = min(int(np.searchsorted(lengths[order], longest, "right")), at + most)
             chosen = order[at:end]
-            for i, ids in zip(chosen, self._viterbi([words[i] for i in chosen]), strict=True):
+            own = [words[i] for i in chosen]
+            for i, ids in zip(chosen, self._viterbi(own) if len(own) >= TOGETHER else map(self._viterbi_alone, own), strict=True):
                 out[i] = ids
             at = end
         return out
@@ -155,6 +160,27 @@ class UnigramModel:
                 self._improve(best, came, piece, rows[who], i + length, here[who] + self.unknown_score, i, np.int32(-1))
         return [self._trace(words[r], came[r], piece[r]) for r in range(n)]
 
+    def _viterbi_alone(self, word: bytes) -> bytes:
+        base, check, value = (memoryview(x) for x in (self.trie.base, self.trie.check, self.trie.value))
+        scores, ids, size = memoryview(self.scores), memoryview(self.ids), len(word)
+        best = array("d", [-np.inf]) * (size + 1)
+        came, piece = array("i", [0]) * (size + 1), array("i", [-1]) * (size + 1)
+        best[0], start = 0.0, 0
+        while start < size:
+            here, state, end = best[start], 0, start
+            after = start + 1 + (word[start] >= 0xC0) + (word[start] >= 0xE0) + (word[start] >= 0xF0)
+            covered = False
+            while end < size and check[step := base[state] + word[end]] == state:
+                state, end = step, end + 1
+                if (found := value[state]) >= 0:
+                    covered |= end == after
+                    if here + scores[found] > best[end]:
+                        best[end], came[end], piece[end] = here + scores[found], start, ids[found]
+            if not covered and here + self.unknown_score > best[after]:
+                best[after], came[after], piece[after] = here + self.unknown_score, start, -1
+            start = after
+        return self._trace(word, came, piece)
+
     @staticmethod
     def _improve(best, came, piece, rows, end, score, start, what) -> None:
         better = score > best[rows, end]
