@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.llm.batches import add_columns, per_text
+from chairside.llm.terms import LONGEST_KEPT
 from chairside.session import shared_folder
 
 
@@ -38,7 +40,7 @@ class WordTokens(dict):
     The file's pre-tokenizer must drop white space, so that words are independent. Most words
     are plain, and for them the file's merge model is asked directly, part by part. All others, such as
     those that hold an added token like ``<|endoftext|>``, and all words if the file splits ``PROBE`` in another way, take the whole tokenizer, which is
-    several times slower.
+    several times slower. Long words are not kept.
     """
 
     def __init__(self, path: str):
@@ -59,7 +61,9 @@ class WordTokens(dict):
 
     def part(self, text: str) -> bytes:
         tokens = self.merge(text if text.isascii() else text.translate(self.byte_text))
-        own = self.parts[text] = array("i", [t.id for t in tokens]).tobytes()
+        own = array("i", [t.id for t in tokens]).tobytes()
+        if len(text) <= LONGEST_KEPT:
+            self.parts[text] = own
         return own
 
     def __missing__(self, raw: bytes) -> bytes:
@@ -67,9 +71,11 @@ class WordTokens(dict):
         low = word.lower()
         plain = self.direct and (word.isascii() and word.isprintable() or PLAIN.fullmatch(word))
         if plain and not any(t in low for t in self.added):
-            own = self[raw] = b"".join([known(p) or self.part(p) for p in PARTS.findall(low)])
+            own = b"".join([known(p) or self.part(p) for p in PARTS.findall(low)])
         else:
-            own = self[raw] = self.whole(word)
+            own = self.whole(word)
+        if len(raw) <= LONGEST_KEPT:
+            self[raw] = own
         return own
 
     def ids(self, text: bytes, most_words: int = 500_000) -> bytes:
@@ -81,11 +87,17 @@ class WordTokens(dict):
         return found
 
 
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The memo of this Python worker; tasks that run in it one after the other share what they have learnt."""
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document cut after each ``capacity`` ids."""
 
     def start():
-        words, last = WordTokens(tokenizer), end_id.to_bytes(4, "little")
+        words, last = word_tokens(tokenizer), end_id.to_bytes(4, "little")
 
         def one(raw: bytes) -> tuple:
             own = words.ids(raw) + last
