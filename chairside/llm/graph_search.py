@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chairside.llm.vectors import has_direction
 from chairside.session import shared_folder
 
 
@@ -109,13 +110,14 @@ def distinct_vectors(base: DataFrame, most_ids: int) -> DataFrame:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 8_192, settings: Settings | None = None,
+    vectors: DataFrame, queries: DataFrame, k: int = 5, shard_numbers: int = 1 << 20, settings: Settings | None = None,
     vec_id: str = "vec_id", vector: str = "embedding", block_queries: int = 8_192,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest vectors found per query, itself excluded.
 
     ``score`` is the cosine in double precision; ties go to the smaller id. Vectors that are NULL, zero
-    or hold NULL or non-finite components take no part, nor do those of another length than most.
+    or hold NULL or non-finite components take no part; those of different lengths are searched apart. Rows that repeat
+    a query id are one query, and no neighbour is named twice. A shard holds about ``shard_numbers`` vector components.
     Equal vectors share one node of the graph, which holds their k + 1 smallest ids: no answer needs more.
     Each shard's graph is built once and stored; about ``block_queries`` queries at a time are held against it.
     """
@@ -124,9 +126,7 @@ def nearest(
 
     def usable(rows: DataFrame) -> DataFrame:
         v = F.col(vector).cast("array<double>")
-        fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-        return rows.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull()).select(
-            F.col(vec_id).cast("long").alias("id"), v.alias("v")).where(fine)
+        return rows.where(F.col(vec_id).isNotNull() & has_direction(v)).select(F.col(vec_id).cast("long").alias("id"), v.alias("v"))
 
     def unit(exact: np.ndarray) -> np.ndarray:
         return (exact / np.linalg.norm(exact, axis=1, keepdims=True)).astype(np.float32)
@@ -159,18 +159,19 @@ def nearest(
         return pd.concat(out[1:])
 
     different = distinct_vectors(usable(vectors), k + 1).checkpoint(eager=True)
-    shards = different.count() // shard_rows + 1
+    shards = (different.agg(F.sum(F.size("v"))).first()[0] or 0) // shard_numbers + 1
     dealt = different.withColumn("shard", F.pmod("a", F.lit(shards)).cast("int")).withColumn("size", F.size("v"))
-    graphs = dealt.groupBy("shard", "size").applyInPandas(
+    graphs = dealt.repartition(shards, "shard", "size").groupBy("shard", "size").applyInPandas(
         build, "shard int, size int, v array<double>, ids array<long>, node long, edges array<long>, start long",
     ).checkpoint(eager=True)
-    asked = usable(queries).withColumn("size", F.size("v"))
+    asked = usable(queries).dropDuplicates(["id", "v"]).withColumn("size", F.size("v"))
     blocks = asked.count() // block_queries + 1
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).cast("int"))
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     graphs = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     sides = [x.groupBy("shard", "size", "block") for x in (graphs, asked)]
     found = sides[0].cogroup(sides[1]).applyInPandas(search, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -10,7 +10,7 @@ def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(2000, None), (2001, [0.0] * 16), (2002, [None] * 16), (2003, [float("nan")] * 16), (2004, [1.0, 2.0])]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = nearest(vectors, vectors.where("vec_id % 50 = 0"), shard_rows=500).toPandas()
+    got = nearest(vectors, vectors.where("vec_id % 50 = 0"), shard_numbers=8_000).toPandas()
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
     hits = 0
     for q, own in got.groupby("query_id"):
@@ -23,6 +23,19 @@ def test_neighbours_reach_recall_and_skip_odd_vectors(spark):
     assert nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_repeated_queries_get_as_many_neighbours(spark):
+    points = np.random.default_rng(4).normal(size=(60, 8))
+    rows = [(i % 50, p.tolist()) for i, p in enumerate(points[np.r_[0:50, 0:10]])]
+    vectors = spark.createDataFrame([*rows, *rows[:1] * 3], "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.where("vec_id % 10 = 0")).toPandas()
+    plain = points[:50] / np.linalg.norm(points[:50], axis=1, keepdims=True)
+    for q, own in got.sort_values("rank").groupby("query_id"):
+        cosine = plain @ plain[q]
+        cosine[q] = -2
+        assert own["vec_id"].tolist() == np.argsort(-cosine)[:5].tolist()
+    assert len(got) == 25
+
+
 def test_copies_and_queries_come_in_bounded_pieces(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(400, 8))
