@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.llm.batches import add_columns, per_text
+from chairside.session import shared_folder
 
 ASSIGN = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -97,10 +98,13 @@ def find_secrets(text: str, least_cost: float = 9.0, costs: dict[str, float] = C
     low = text.lower()
     if any(h in low for h in HINTS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
-        known = list(spans)
+        known, at, reached = sorted((a, b) for _, a, b in spans), 0, 0
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a <= start and end <= b for _, a, b in known) and guess_cost(m[1], costs) >= least_cost:
+            while at < len(known) and known[at][0] <= start:
+                reached = max(reached, known[at][1])  # the farthest end of all known spans that start before the value
+                at += 1
+            if end > reached and guess_cost(m[1], costs) >= least_cost:
                 spans.append(("password", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -124,8 +128,16 @@ def common_words(docs: DataFrame, text: str = "text", most: int = MOST_WORDS) ->
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     counts = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(count, "word string, n long")
+    shared_folder(docs.sparkSession)
     counts = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    # Words on a fine logarithmic scale of their counts show where the limit lies, so that hardly more than ``most`` are sent.
+    counts = counts.withColumn("step", F.floor(64 * F.log2("n"))).checkpoint(eager=True)
+    limit, words = 0, 0
+    for limit, n in sorted(counts.groupBy("step").agg(F.count(F.lit(1))).collect(), reverse=True):
+        words += n
+        if words >= most:
+            break
+    return [r["word"] for r in counts.where(F.col("step") >= limit).orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
 def shared_costs(docs: DataFrame, text: str):
