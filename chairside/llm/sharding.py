@@ -4,10 +4,9 @@ Documents with equal text form a group that stays together. Each group is a vect
 tokens and rows; it goes to the shard whose remaining capacity points the same way, that
 is, where the dot product of the two vectors is highest. Large groups are placed first.
 
-The few groups that are large for a part are placed first, over the whole table. All others are dealt by
-hash into parts of bounded size, and every part fills the capacity that is left in the same
-proportions. Only a group too large to leave the shards even, above a 32nd of a shard's share of the
-whole table, is split into pieces that are placed separately.
+The few large groups are placed first, over the whole table. All others are dealt by hash into
+parts of bounded size, and every part fills the capacity that is left in the same proportions. A
+group is split only if no shard has room for all of it.
 """
 
 from __future__ import annotations
@@ -20,6 +19,10 @@ from pyspark.sql import functions as F
 from chairside.session import shared_folder
 
 SIZES = ["bytes", "tokens", "rows"]
+#: Groups above this part of a shard's share can be split, into pieces of that size.
+PIECES = 32
+#: Parts that decide at most which groups count as large, so that one task can place those.
+MOST_PARTS = 1024
 
 
 def place_by_residual(share: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -32,42 +35,67 @@ def place_by_residual(share: np.ndarray, room: np.ndarray) -> np.ndarray:
     return placed
 
 
+def place_large(share: np.ndarray, group: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """As ``place_by_residual``, but all rows of a ``group`` go to one shard if any has room for them, largest groups first."""
+    _, own = np.unique(group, return_inverse=True)
+    whole = np.stack([np.bincount(own, c) for c in share.T], axis=1)
+    rows = np.split(np.argsort(own, kind="stable"), np.cumsum(np.bincount(own))[:-1])
+    residual, placed = room.copy(), np.zeros(len(share), np.int32)
+    for i in np.argsort(-whole.max(1), kind="stable"):
+        fits = (residual >= whole[i]).all(1)
+        if fits.any():
+            best = int(np.where(fits, residual @ whole[i], -np.inf).argmax())
+            placed[rows[i]] = best
+            residual[best] -= whole[i]
+        else:
+            placed[rows[i]] = pieces = place_by_residual(share[rows[i]], residual)
+            np.subtract.at(residual, pieces, share[rows[i]])
+    return placed
+
+
 def balanced_shards(
     docs: DataFrame, shards: int = 8, part_groups: int = 16_384, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row; slots count from 0 within each shard.
 
     ``size`` is the text's UTF-8 bytes plus one; NULL counts as no bytes, like the empty text.
-    Tokens are white-space-separated words. Rows that repeat an id are separate rows.
+    Tokens are white-space-separated words. Rows that repeat an id are separate rows. Rows of equal text share a shard,
+    unless they are more than any shard can take.
     """
     shared_folder(docs.sparkSession)
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), (F.octet_length(value).cast("long") + 1).alias("bytes"), F.crc32(value).alias("crc"),
-        (F.length(value) - F.length(F.translate(value, " \n\t", "")) + 1).cast("long").alias("tokens"),
+        F.regexp_count(value, F.lit(r"\S+")).cast("long").alias("tokens"),
         F.lit(1).cast("long").alias("rows"), F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"),
     ).checkpoint(eager=True)
     totals = rows.agg(*[F.sum(c).alias(c) for c in SIZES], F.approx_count_distinct("a").alias("groups")).first()
     parts = (totals["groups"] or 0) // part_groups + 1
 
     total = np.array([max(1, totals[c] or 0) for c in SIZES], float)
-    limit = [max(1, int(t) // (32 * shards)) for t in total]
+    limit = [max(1, int(t) // (PIECES * shards)) for t in total]
     whole = rows.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in SIZES])
     pieces = F.greatest(*[F.ceil(F.col(c) / m) for c, m in zip(SIZES, limit, strict=True)])
     split = whole.select("a", "b", F.least(pieces, F.col("rows")).cast("long").alias("pieces")).where("pieces > 1")
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1))).alias("piece")
-    dealt = rows.join(split, ["a", "b"], "left").select(*rows.columns, piece)
-    groups = dealt.groupBy("a", "b", "piece").agg(*[F.sum(c).alias(c) for c in SIZES])
+    # No more groups can pass one of the limits than there are pieces in all shards.
+    dealt = rows.join(F.broadcast(split), ["a", "b"], "left").select(*rows.columns, piece, F.col("pieces").isNotNull().alias("cut"))
+    groups = dealt.groupBy("a", "b", "piece").agg(*[F.sum(c).alias(c) for c in SIZES], F.max("cut").alias("cut"))
     # Large is what takes over a quarter of a shard's share of one part; so there are at most a few per part and shard.
-    large = F.greatest(*[F.col(c) / t for c, t in zip(SIZES, total.tolist(), strict=True)]) > 1 / (4 * shards * parts)
-    part = F.when(large, -1).otherwise(F.pmod(F.xxhash64("a", "b", "piece"), F.lit(parts)))
-    groups = groups.withColumn("part", part).checkpoint(eager=True)
+    large = F.greatest(*[F.col(c) / t for c, t in zip(SIZES, total.tolist(), strict=True)]) > 1 / (4 * shards * min(parts, MOST_PARTS))
+    part = F.when(large | F.col("cut"), -1).otherwise(F.pmod(F.xxhash64("a", "b", "piece"), F.lit(parts)))
+    groups = groups.withColumn("part", part).drop("cut").checkpoint(eager=True)
 
     def placing(room: np.ndarray, whole: np.ndarray | None = None):
         def place(group: pd.DataFrame) -> pd.DataFrame:
             group = group.sort_values(["a", "b", "piece"])
-            sizes = group[SIZES].to_numpy()
-            return group.drop(columns="part").assign(shard=place_by_residual(sizes / (sizes.sum(0) if whole is None else whole), room))
+            sizes, first = group[SIZES].to_numpy(), int(group["part"].iloc[0])
+            if whole is not None:
+                shard = place_large(sizes / whole, group.groupby(["a", "b"]).ngroup().to_numpy(), room)
+            else:  # each part starts at another shard, or the first would always get the largest group
+                order = np.roll(np.arange(shards, dtype=np.int32), first)
+                shard = order[place_by_residual(sizes / np.maximum(sizes.sum(0), 1), room[order])]
+            return group.drop(columns="part").assign(shard=shard)
 
         return place
 
