@@ -8,6 +8,7 @@ still be judged. Terms are the distinct words and word stems of a text, hashed t
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,53 +22,89 @@ from chairside.session import shared_folder
 
 @dataclass
 class FactorizationMachine:
-    """``terms``: sorted buckets in use; ``bias``; ``weights`` and ``factors`` (a row per term)."""
+    """``bias``, and per hash bucket its weight and its vector; buckets without a known term have zeros."""
 
-    terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Probability of label 1 for each row of positions in ``terms``."""
-        bias = np.full(len(rows), self.bias)
+        """Probability of label 1 for each row of different buckets."""
+        total = np.full(len(rows), self.bias)
         for i, at in enumerate(rows):
-            if len(at):
-                v = self.factors[at]
-                bias[i] += self.weights[at].sum() + ((v.sum(0) ** 2).sum() - (v * v).sum()) / 2
-        return sigmoid(bias)
+            v = self.factors[at]
+            total[i] += self.weights[at].sum() + ((v.sum(0) ** 2).sum() - (v * v).sum()) / 2
+        return sigmoid(total)
 
 
-def fit(texts: list[set[int]], labels: list[int], most_terms: int = 512, rank: int = 4, steps: int = 300) -> FactorizationMachine:
-    """Fit on bucket sets. Only the ``most_terms`` buckets that differ most between labels get weights."""
-    y = np.asarray(labels, np.float64)
-    if len(set(labels)) < 2:  # nothing to tell apart: the share of label 1 is the best score
-        share = np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3)
-        return FactorizationMachine(np.zeros(0, int), float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, rank)))
-    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    buckets = np.fromiter((b for t in texts for b in t), np.int64, len(rows))
-    seen, at = np.unique(buckets, return_inverse=True)
-    hits = [np.bincount(at, weights=(y == k)[rows]) for k in (0, 1)]
+def descend(
+    rows: list[np.ndarray], y: np.ndarray, terms: int, batches: list[np.ndarray], rate: float, weight_decay: float, factor_decay: float,
+    rank: int = 4,
+) -> dict[str, np.ndarray]:
+    """Bias ``b``, weights ``w`` and factors ``v`` after one step per batch of ``rows``, which list numbers below ``terms``."""
+    todo, rng = iter(batches), np.random.default_rng(0)
+
+    def gradient(p: dict) -> dict:
+        own = next(todo)
+        error_of = np.full(len(own), float(p["b"][0]))
+        filled = np.array([k for k, i in enumerate(own) if len(rows[i])], np.int64)
+        found = {"w": weight_decay * p["w"], "v": factor_decay * p["v"]}
+        if len(filled):
+            sizes = np.array([len(rows[own[k]]) for k in filled])
+            at, text = np.concatenate([rows[own[k]] for k in filled]), np.repeat(np.arange(len(filled)), sizes)
+            first, v = np.cumsum(sizes) - sizes, p["v"][at]
+            sums = np.add.reduceat(v, first)
+            error_of[filled] += np.add.reduceat(p["w"][at], first) + ((sums**2).sum(1) - np.add.reduceat((v * v).sum(1), first)) / 2
+        error = (sigmoid(error_of) - y[own]) / len(own)
+        if len(filled):
+            pull = error[filled][text]
+            found["w"] += np.bincount(at, pull, terms)
+            found["v"] += np.stack([np.bincount(at, c, terms) for c in (pull[:, None] * (sums[text] - v)).T], axis=1)
+        return found | {"b": error.sum(keepdims=True)}
+
+    start = {"b": np.zeros(1), "w": np.zeros(terms), "v": rng.normal(0, 0.02, (terms, rank))}
+    return adam(start, gradient, len(batches), rate)
+
+
+def differences(rows: list[np.ndarray], y: np.ndarray, terms: int) -> np.ndarray:
+    """How much each term's share of texts differs between the labels, in standard deviations."""
+    label = np.repeat(y, [len(r) for r in rows])
+    hits = [np.bincount(np.concatenate(rows), label == k, terms) for k in (0, 1)]
     rates = [(h + 0.5) / ((y == k).sum() + 1) for k, h in enumerate(hits)]
     pooled = (hits[0] + hits[1] + 1) / (len(y) + 2)
-    apart = np.abs(rates[1] - rates[0]) / np.sqrt(pooled * (1 - pooled) + 1e-9)
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:most_terms])
-    place = np.full(len(seen), -1)
-    place[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(texts), len(chosen)), np.float32)
-    used = place[at] >= 0
-    x[rows[used], place[at][used]] = 1
+    return np.abs(rates[1] - rates[0]) / np.sqrt(pooled * (1 - pooled) + 1e-9)
 
-    def gradient(p: dict) -> dict:
-        sums = x @ p["v"].astype(np.float32)
-        z = p["b"] + x @ p["w"].astype(np.float32) + ((sums**2).sum(1) - x @ (p["v"] ** 2).sum(1).astype(np.float32)) / 2
-        error = ((sigmoid(z) - y) / len(y)).astype(np.float32)
-        pairs = x.T @ (error[:, None] * sums) - p["v"] * (x.T @ error)[:, None]
-        return {"b": error.sum(keepdims=True), "w": x.T @ error + 1e-5 * p["w"], "v": pairs + 1e-4 * p["v"]}
 
-    first = np.random.default_rng(0).normal(0, 0.01, (len(chosen), rank))
-    p = adam({"b": np.zeros(1), "w": np.zeros(len(chosen)), "v": first}, gradient, steps, 0.1)
-    return FactorizationMachine(seen[chosen], float(p["b"][0]), p["w"], p["v"])
+def fit(
+    texts: Sequence[Collection[int]], labels: Sequence[int], buckets: int = 1 << 18, most_terms: int = 512, least_texts: int = 5,
+) -> FactorizationMachine:
+    """Fit on the distinct buckets of each text.
+
+    A first, rough fit over all terms of at least ``least_texts`` texts shows which of them matter in pairs: their vectors
+    grow long, also if each term alone is as frequent in both labels. The final model has those ``most_terms`` and
+    as many whose own frequency differs most. Texts are lists of terms, so memory grows with what occurs in them.
+    """
+    y = np.asarray([int(x > 0) for x in labels], np.float64)
+    bias, weights, factors = 0.0, np.zeros(buckets), np.zeros((buckets, 4))
+    if len(set(y.tolist())) < 2:  # nothing to tell apart: the share of label 1 is the best score
+        share = np.clip(y.mean() if len(y) else 0.0, 1e-3, 1 - 1e-3)
+        return FactorizationMachine(float(np.log(share / (1 - share))), weights, factors)
+    rows = [np.sort(np.fromiter(t, np.int64, len(t))) for t in texts]
+    common = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=buckets) >= least_texts)
+
+    def only(kept: np.ndarray) -> list[np.ndarray]:
+        place = np.full(buckets, -1)
+        place[kept] = np.arange(len(kept))
+        return [x[x >= 0] for x in (place[r] for r in rows)]
+
+    rng, few = np.random.default_rng(1), only(common)
+    batches = [part for _ in range(6) for part in np.array_split(rng.permutation(len(rows)), len(rows) // 256 + 1)]
+    rough = descend(few, y, len(common), batches, 0.02, 1e-4, 1e-3)
+    lengths = (rough["v"] ** 2).sum(1)
+    chosen = common[np.union1d(*[np.argsort(-x, kind="stable")[:most_terms] for x in (lengths, differences(few, y, len(common)))])]
+    final = descend(only(chosen), y, len(chosen), [np.arange(len(rows))] * 300, 0.1, 1e-5, 1e-4)
+    bias, weights[chosen], factors[chosen] = float(final["b"][0]), final["w"], final["v"]
+    return FactorizationMachine(bias, weights, factors)
 
 
 def with_terms(docs: DataFrame, text: str, buckets: int, keep) -> DataFrame:
@@ -80,49 +117,37 @@ def with_terms(docs: DataFrame, text: str, buckets: int, keep) -> DataFrame:
 
 def train(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text",
-    per_label: int = 6_000, buckets: int = 1 << 18, most_terms: int = 512,
+    per_label: int = 6_000, buckets: int = 1 << 18,
 ) -> FactorizationMachine:
     """Fit on at most about ``per_label`` labelled documents of each class (the bounded sample).
 
-    Rows without a label or id are not used; of a repeated id the largest label counts.
+    Rows without a label or id are not used; of a repeated id the largest label counts, and the smallest text.
     """
     known = labels.where(f"{label} is not null and {doc_id} is not null").groupBy(doc_id).agg(F.max(label).alias("label"))
     sample = balanced_sample(known, doc_id, "label", per_label)
     shared_folder(docs.sparkSession)
-    rows = with_terms(docs.select(doc_id, text).join(F.broadcast(sample), doc_id), text, buckets, [doc_id, "label"]).checkpoint(eager=True)
-    chosen = telling_terms(rows, most_terms)
-    few = rows.select(doc_id, "label", F.filter("terms", lambda t: t.isin(chosen)).alias("terms")).collect()
-    few.sort(key=lambda r: r[doc_id])
-    return fit([set(r["terms"]) for r in few], [int(r["label"] > 0) for r in few], most_terms)
-
-
-def telling_terms(rows: DataFrame, most_terms: int) -> list[int]:
-    """The terms whose share of documents differs most between labels, so that only they go to the driver."""
-    sizes = {r[0]: r[1] for r in rows.groupBy(F.col("label") > 0).agg(F.count(F.lit(1))).collect()}
-    clean, marked = sizes.get(False, 0), sizes.get(True, 0)
-    hits = rows.select((F.col("label") > 0).cast("int").alias("y"), F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum(1 - F.col("y")).alias("clean"), F.sum("y").alias("marked"))
-    pooled = (F.col("clean") + F.col("marked") + 1) / (clean + marked + 2)
-    rates = (F.col("marked") + 0.5) / (marked + 1) - (F.col("clean") + 0.5) / (clean + 1)
-    apart = F.abs(rates) / F.sqrt(pooled * (1 - pooled) + 1e-9)
-    return [r.term for r in hits.orderBy(apart.desc(), "term").limit(most_terms).collect()]
+    chosen = docs.select(doc_id, text).join(F.broadcast(sample), doc_id)
+    chosen = chosen.groupBy(doc_id, "label").agg(F.min(text).alias(text))  # an id may stand in any number of rows
+    rows = with_terms(chosen, text, buckets, [doc_id, "label"]).toArrow().sort_by(doc_id)
+    terms = rows["terms"].combine_chunks()
+    texts = np.split(terms.flatten().to_numpy(), np.cumsum(terms.value_lengths().to_numpy())[:-1]) if len(rows) else []
+    return fit(texts, rows["label"].to_pylist(), buckets)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text: str = "text", buckets: int = 1 << 18, keep=None) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 up), from the whole text alone.
 
-    NULL and empty texts get the score of a text without known terms; repeated rows get equal
+    ``buckets`` is that of the fit. NULL and empty texts get the score of a text without known terms; repeated rows get equal
     scores; columns named like an added one are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         ids, machine = TermIds(buckets, words_and_stems), shared.value
-        place = {int(b): i for i, b in enumerate(machine.terms)}
 
         def one(raw: bytes) -> tuple:
-            at = np.fromiter((place[b] for b in place.keys() & ids.of(raw)), np.int64)
-            score = float(machine.score([np.sort(at)])[0])
+            found = ids.of(raw)
+            score = float(machine.score([np.sort(np.fromiter(found, np.int64, len(found)))])[0])
             return score, int(score >= 0.5)
 
         return per_text(one)
