@@ -7,7 +7,8 @@ links that join something new are kept: a family of near copies yields a tree in
 pairs. Bands of many lines are cut into blocks, and each pair of blocks is one bounded unit
 of work. Links form components, of which one line stays.
 
-Only lines that have a candidate take part in a shuffle with their text.
+The places and hashes of all lines are stored once, and everything about repeats is worked out from them. Texts
+are read again only to sign the lines, to fetch one copy of each line that has a candidate, and to cut.
 """
 
 from __future__ import annotations
@@ -16,17 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.operators.identity import components_of_pairs
-from chairside.session import shared_folder
+from chairside.session import new_workspace
 
 #: Characters in a shingle, bands, and hashes per band: 96 % of pairs 0.8 alike meet, 99.9 % of those 0.9 alike.
 SHINGLE, BANDS, ROWS = 8, 8, 5
 FACTORS = np.random.default_rng(11).integers(1, 1 << 32, BANDS * ROWS, np.uint64).astype(np.uint32) | np.uint32(1)
-#: Rows of a few numbers that are broadcast at most; beyond, the join shuffles.
-BROADCAST_ROWS = 1_000_000
+#: Bytes of a side that is broadcast at most; beyond, the join shuffles.
+BROADCAST_BYTES = 48 << 20
+#: A line is known by two hashes, and so is a row by its id and text.
+LINE, ROW = ["a", "b"], ["r", "s"]
 
 
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -84,29 +87,31 @@ def joining_links(lines: list[str], least_similarity: float) -> list[tuple[int,
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """(key, chars, bands) for each different line."""
+    """(a, b, key, chars, bands) for each different line; ``key`` is a number of its own."""
 
     def sign(batches):
-        seen: set[int] = set()  # spares most repeated lines; the rest go below
+        seen: set[tuple[int, int]] = set()  # spares most repeated lines; the rest go below
         for batch in batches:
-            found = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
-            new = {k: line for k, line in found.items() if k not in seen}
-            if len(seen) > 1_000_000:
+            hashes = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            first = {k: i for i, k in enumerate(hashes) if k not in seen}
+            if len(seen) > 500_000:
                 seen.clear()
-            seen.update(found)
-            if not new:
+            seen.update(first)
+            if not first:
                 continue
-            least = np.stack([signature(x) for x in shingles(list(new.values()))]).astype(np.uint64).reshape(-1, BANDS, ROWS)
+            own = batch.take(pa.array(first.values(), pa.int64()))
+            texts = own.column(2).to_pylist()
+            least = np.stack([signature(x) for x in shingles(texts)]).astype(np.uint64).reshape(-1, BANDS, ROWS)
             bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), least.shape[:2])
             for i in range(ROWS):
                 bands = mix(bands, least[:, :, i])
             ends = pa.array(np.arange(0, bands.size + 1, BANDS, np.int32))
-            columns = [pa.array(new, pa.int64()), pa.array(map(len, new.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))], ["key", "chars", "bands"],
-            )
+            listed = pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))
+            columns = [own.column(0), own.column(1), pa.array(map(len, texts), pa.int64()), listed]
+            yield pa.RecordBatch.from_arrays(columns, [*LINE, "chars", "bands"])
 
-    return lines.select("key", "line").mapInArrow(sign, "key long, chars long, bands array<long>").dropDuplicates(["key"])
+    signed = lines.select(*LINE, "line").mapInArrow(sign, "a long, b long, chars long, bands array<long>").dropDuplicates(LINE)
+    return signed.withColumn("key", F.monotonically_increasing_id())
 
 
 def candidate_units(signed: DataFrame, block_lines: int, block_chars: int) -> DataFrame:
@@ -130,19 +135,38 @@ def candidate_units(signed: DataFrame, block_lines: int, block_chars: int) -> Da
     return different.select("unit", F.explode("keys").alias("key"))
 
 
-def small_or_whole(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once; marked for a broadcast only if they are few enough."""
+def small_or_whole(rows: DataFrame, numbers: str = "0") -> DataFrame:
+    """``rows``, computed once; marked for a broadcast only if they take few bytes. ``numbers`` counts those in a row's arrays."""
     rows = rows.checkpoint(eager=True)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    size = rows.agg(F.sum(F.expr(f"8 * ({len(rows.columns) + 4} + {numbers})"))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(id, r, s, at, line, a, b): every line of every text without the blanks around it."""
+    hashed = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), *row_hashes(doc_id, text))  # once a text, not once a line
+    rows = hashed.select("id", *ROW, F.posexplode(F.split("text", "\n")).alias("at", "line")).withColumn("line", F.trim("line"))
+    return rows.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+
+
+def row_hashes(doc_id: str, text: str) -> list[Column]:
+    return [F.xxhash64(doc_id, text).alias("r"), F.xxhash64(F.lit(1), doc_id, text).alias("s")]
 
 
 def line_groups(
-    lines: DataFrame, least_similarity: float = 0.8, block_lines: int = 4_096, block_chars: int = 2_000_000,
+    lines: DataFrame, places: DataFrame, least_similarity: float = 0.8, block_lines: int = 4_096, block_chars: int = 2_000_000,
 ) -> DataFrame:
-    """(node, component) of the keys whose lines resemble another one; ``lines`` has ``key`` and ``line``."""
-    units = candidate_units(signed_lines(lines).checkpoint(eager=True), block_lines, block_chars).checkpoint(eager=True)
-    wanted = small_or_whole(units.select("key").distinct())
-    texts = lines.select("key", "line").join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
+    """(a, b, group_a, group_b): for each line that resembles another one, the line that stands for its group.
+
+    ``lines`` has ``r``, ``s``, ``at``, ``a``, ``b`` and ``line``; ``places`` has the same rows without the text.
+    """
+    signed = signed_lines(lines).checkpoint(eager=True)
+    units = candidate_units(signed, block_lines, block_chars).checkpoint(eager=True)
+    known = signed.select("key", *LINE).join(small_or_whole(units.select("key").distinct()), "key").checkpoint(eager=True)
+    # One place per line first, so that the copies of a common line never meet.
+    first = places.groupBy(*LINE).agg(F.min(F.struct(*ROW, "at")).alias("p")).join(small_or_whole(known), LINE)
+    wanted = small_or_whole(first.select("key", "p.*"))
+    texts = lines.select(*ROW, "at", "line").join(wanted, [*ROW, "at"]).groupBy("key").agg(F.first("line").alias("line"))
     filled = units.join(texts, "key").groupBy("unit").agg(F.collect_list(F.struct("key", "line")).alias("members"))
 
     def verify(batches):
@@ -157,18 +181,47 @@ def line_groups(
                 start += n
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return components_of_pairs(filled.select("members").mapInArrow(verify, "a long, b long"))
-
-
-def repeated_short_lines(short: DataFrame, bare: DataFrame) -> DataFrame:
-    """(row, _more): positions of the lines in the rows ``bare`` that are blank or equal an earlier one of ``short``."""
-    own = short.join(small_or_whole(bare), "row").select("row", "at", "key", (F.col("line") == "").alias("blank")).checkpoint(eager=True)
-    wanted = small_or_whole(own.where("not blank").select("key").distinct())
-    first = short.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "row", "at")).alias("keep"))
-    first = small_or_whole(first.select("key", "keep.row", "keep.at").toDF("key", "keep_row", "keep_at"))
-    again = own.where("not blank").join(first, "key").where("row <> keep_row or at <> keep_at")
-    gone = again.select("row", "at").union(own.where("blank").select("row", "at"))
-    return gone.groupBy("row").agg(F.collect_set("at").alias("_more"))
+    groups = components_of_pairs(filled.select("members").mapInArrow(verify, "a long, b long"))
+    heads = known.toDF("component", "group_a", "group_b")
+    return groups.join(known.withColumnRenamed("key", "node"), "node").join(heads, "component").select(*LINE, "group_a", "group_b")
+
+
+def lines_to_cut(lines: DataFrame, places: DataFrame, least_chars: int, least_similarity: float) -> DataFrame:
+    """(r, s, at) of every line that goes."""
+    is_first = F.struct(*ROW, "at") == F.struct("keep.r", "keep.s", "keep.at")
+    longer, short = places.where(F.col("chars") >= least_chars), places.where(F.col("chars") < least_chars)
+    groups = small_or_whole(line_groups(lines.where(F.length("line") >= least_chars), longer, least_similarity))
+    group = ["group_a", "group_b"]
+    placed = longer.join(groups, LINE, "left").select("id", *ROW, "at", *[F.coalesce(g, x).alias(g) for g, x in zip(group, LINE, strict=True)])
+    kept = placed.groupBy(*group).agg(F.min(F.struct("id", *ROW, "at")).alias("keep"), F.count(F.lit(1)).alias("n"))
+    judged = placed.join(small_or_whole(kept.where("n > 1").drop("n"), "4"), group, "left")
+    judged = judged.select(*ROW, "at", (F.col("keep").isNotNull() & ~is_first).alias("gone")).checkpoint(eager=True)
+
+    # Texts that lose all longer lines: their short ones go too if they are blank or stood before.
+    bare = small_or_whole(judged.groupBy(*ROW).agg(F.bool_and("gone").alias("bare")).where("bare").drop("bare"))
+    own = short.join(bare, ROW).select(*ROW, "at", *LINE, "chars").checkpoint(eager=True)
+    asked = small_or_whole(own.where("chars > 0").select(*LINE).distinct())
+    first = short.groupBy(*LINE).agg(F.min(F.struct("id", *ROW, "at")).alias("keep")).join(asked, LINE)
+    again = own.where("chars > 0").join(first, LINE).where(~is_first)
+    return judged.where("gone").drop("gone").union(own.where("chars = 0").select(*ROW, "at")).union(again.select(*ROW, "at"))
+
+
+def position_bits(cut: DataFrame) -> DataFrame:
+    """(r, s, _cut): the positions in each row as bits, 64 to a number."""
+    words = cut.groupBy(*ROW, F.floor(F.col("at") / 64).cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, at % 64)")).alias("bits"))
+    packed = words.groupBy(*ROW).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("m"), F.max("word").alias("last"))
+    return packed.select(*ROW, F.transform(F.sequence(F.lit(0), "last"), lambda w: F.coalesce(F.col("m")[w], F.lit(0).cast("long"))).alias("_cut"))
+
+
+def one_of_repeated_rows(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``docs`` with ``_again``, true for all but one of the rows that repeat both id and text."""
+    copies = places.where("at = 0").groupBy(*ROW).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint(eager=True)
+    if copies.isEmpty():
+        return docs.withColumn("_again", F.lit(False))
+    repeated = docs.join(copies, ROW, "left_semi").withColumn("_n", F.monotonically_increasing_id()).checkpoint(eager=True)
+    first = repeated.groupBy(*ROW).agg(F.min("_n").alias("_first"))
+    repeated = repeated.join(first, ROW).withColumn("_again", F.col("_n") != F.col("_first")).drop("_n", "_first")
+    return docs.join(copies, ROW, "left_anti").withColumn("_again", F.lit(False)).unionByName(repeated)
 
 
 def drop_repeated_lines(
@@ -180,36 +233,25 @@ def drop_repeated_lines(
     position stays. Lines of fewer than ``least_chars`` characters (blank lines, brackets,
     headings) stay where they give shape to longer ones. A document that loses all its longer lines also
     loses the blank ones and every short line that stands earlier, so that nothing is left of a copy; short
-    lines found nowhere before are its own and stay. NULL and empty texts are unchanged; rows that repeat both
-    id and text are treated alike; a document that loses every line has an empty text. A column
-    named ``lines_removed`` is replaced.
+    lines found nowhere before are its own and stay. NULL and empty texts are unchanged; of rows that repeat both
+    id and text one is treated as a document and the others lose every line; a document without lines left has an
+    empty text. A column named ``lines_removed`` is replaced.
     """
-    shared_folder(docs.sparkSession)
-    row = F.xxhash64(doc_id, text)
-    split = docs.select(F.col(doc_id).alias("id"), row.alias("row"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    split = split.withColumn("line", F.trim("line")).withColumn("key", F.xxhash64("line"))
-    lines = split.where(F.length("line") >= least_chars)
-    groups = small_or_whole(line_groups(lines, least_similarity).withColumnRenamed("node", "key"))
-    placed = lines.select("id", "row", "at", "key").join(groups, "key", "left").select(
-        F.coalesce("component", "key").alias("group"), "id", "row", "at",
-    )
-    kept = placed.groupBy("group").agg(F.min(F.struct("id", "row", "at")).alias("keep"), F.count(F.lit(1)).alias("n"))
-    repeated = small_or_whole(kept.where("n > 1").select("group", "keep.row", "keep.at").toDF("group", "keep_row", "keep_at"))
-    gone = placed.join(repeated, "group").where("row <> keep_row or at <> keep_at")
-    gone = small_or_whole(gone.groupBy("row").agg(F.collect_set("at").alias("_gone")))
-    longer = F.size(F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line)) >= least_chars))
-    bare = docs.select(row.alias("row"), longer.alias("n")).join(gone, "row").where(F.size("_gone") == F.col("n"))
-    more = repeated_short_lines(split.where(F.length("line") < least_chars), bare.select("row").distinct())
-    gone = small_or_whole(gone.join(more, "row", "left").select(
-        "row", F.when(F.col("_more").isNull(), F.col("_gone")).otherwise(F.concat("_gone", "_more")).alias("_gone"),
-    ))
-    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i))
+    path = new_workspace(docs.sparkSession, "lines")
+    lines = split_lines(docs, doc_id, text)
+    lines.select("id", *ROW, "at", *LINE, F.length("line").alias("chars")).write.parquet(path)
+    places = docs.sparkSession.read.parquet(path)
+    cut = small_or_whole(position_bits(lines_to_cut(lines, places, least_chars, least_similarity)), "size(_cut)")
+
     columns = [c for c in docs.columns if c != "lines_removed"]
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")).alias(text)
-    return docs.select(*columns, row.alias("_row")).join(gone.withColumnRenamed("row", "_row"), "_row", "left").select(
-        *[cleaned if c == text else c for c in columns],
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("lines_removed"),
-    )
+    given = docs.select(F.struct(*columns).alias("doc"), *row_hashes(doc_id, text))
+    marked = one_of_repeated_rows(given, places).join(cut, ROW, "left")
+    value, again, bits = F.col("doc")[text], F.col("_again"), F.col("_cut")
+    left = F.filter(F.split(value, "\n"), lambda _, i: F.getbit(F.coalesce(F.get(bits, F.floor(i / 64).cast("int")), F.lit(0).cast("long")), i % 64) == 0)
+    cleaned = F.when(again, "").when(bits.isNull(), value).otherwise(F.array_join(left, "\n")).alias(text)
+    removed = F.when(again, F.size(F.split(value, "\n"))).when(bits.isNull(), 0).otherwise(
+        F.aggregate(bits, F.lit(0), lambda n, word: n + F.bit_count(word)))
+    return marked.select(*[cleaned if c == text else F.col("doc")[c].alias(c) for c in columns], removed.cast("long").alias("lines_removed"))
 
 
 def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
