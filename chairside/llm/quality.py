@@ -30,7 +30,8 @@ STOP_WORDS = frozenset(
 SYMBOLS = b"#*$%&|<>{}\\^~=_"
 ABSTAIN, JUNK, GOOD = 0, 1, 2
 HEURISTICS = 7
-SHAPES = ((re.compile(r"[^\W\d_]*[^\W\d_a-zà-ÿ][^\W\d_]+(?<![a-zà-ÿ])"), "XX"), (re.compile(r"[^\W\d_]+"), "x"), (re.compile(r"\d+"), "9"))
+#: The first starts only where a run of letters does; from every letter of a very long run it would take quadratic time.
+SHAPES = ((re.compile(r"(?<![^\W\d_])[^\W\d_]*[^\W\d_a-zà-ÿ][^\W\d_]+(?<![a-zà-ÿ])"), "XX"), (re.compile(r"[^\W\d_]+"), "x"), (re.compile(r"\d+"), "9"))
 
 
 def measures(raw: bytes) -> tuple[float, ...]:
