@@ -78,11 +78,11 @@ class WordTokens(dict):
             self[raw] = own
         return own
 
-    def ids(self, text: bytes, most_words: int = 500_000) -> bytes:
+    def ids(self, text: bytes, most_words: int = 1_000_000) -> bytes:
         """Ids of a whole text. The memo is emptied when it grows large, which changes no result."""
         found = b"".join(map(self.__getitem__, text.split()))
-        for memo in (self, self.parts):
-            if len(memo) > most_words:
+        for memo, most in ((self, most_words), (self.parts, most_words // 2)):
+            if len(memo) > most:
                 memo.clear()
         return found
 
