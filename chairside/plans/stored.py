@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,38 @@ def open_tables(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return [(layer, table) for layer, tables in LAYERS.items() for table in tables]
 
 
+def create_tables(wh: Warehouse) -> list[tuple[str, str]]:
+    """Create the snapshot and warehouse tables that ``wh`` lacks, typed and empty; returns which.
+
+    Tables that exist keep their rows, so this can run before every load.
+    """
+    missing = [(layer, table) for layer in ("raw", "dwh") for table in LAYERS[layer] if not wh.live_days(layer, table)]
+    for layer, table in missing:
+        nothing = wh.spark.createDataFrame([], LAYERS[layer][table])
+        if table in HISTORY_TABLES:
+            write_versions(wh, {table: nothing}, [])
+        else:
+            wh.append(layer, table, nothing, "visit_id" if layer == "dwh" else None)
+    return missing
+
+
+def describe_columns(spark: SparkSession) -> DataFrame:
+    """Type, rows and missing values of every column of the opened snapshot and warehouse tables."""
+    parts = []
+    for layer in ("raw", "dwh"):
+        for table in LAYERS[layer]:
+            rows = spark.table(f"{layer}.{table}")
+            counts = rows.agg(F.count(F.lit(1)).alias("row_count"), F.struct(*[F.count(c).alias(c) for c in rows.columns]).alias("filled"))
+            columns = F.array(*[
+                F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col("filled")[f.name].alias("n"))
+                for f in rows.schema
+            ])
+            parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts).select(
+        "layer", "table_name", "column_name", "data_type", "row_count", (F.col("row_count") - F.col("n")).alias("null_count"),
+    )
+
+
 def without_personal_data(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """``rows`` with the personal columns emptied for the ids in ``patients``."""
     marked = patients.select("patient_id").distinct().withColumn("_erased", F.lit(True))
@@ -95,6 +129,17 @@ def open_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return session.sql(" UNION ALL ".join(parts))
 
 
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the typed tables, load all days into them, create them again, and describe every column."""
+    wh = Warehouse(spark, new_workspace(spark, "tables"))
+    create_tables(wh)
+    backfill(ClinicSource(spark, source_dir), wh)
+    create_tables(wh)
+    session = spark.newSession()
+    open_tables(session, wh.root)
+    return describe_columns(session)
+
+
 def daily_load_command(spark: SparkSession, source_dir: str, load_date="2025-03-31", data_date="2025-03-10") -> DataFrame:
     """Run the load command for an earlier business day on a loaded warehouse; the load day's fact rows."""
     root = loaded_warehouse(spark, source_dir, "command").root
@@ -127,6 +172,12 @@ OPEN_WAREHOUSE_SQL = " UNION ALL ".join(
     for (layer, table), sql in _TABLES_SQL.items()
 )
 
+CREATE_WAREHOUSE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{table}' AS table_name, '{column}' AS column_name, '{kind.lower()}' AS data_type, "
+    f"count(*) AS row_count, count(*) - count({column}) AS null_count FROM ({_TABLES_SQL[layer, table]})"
+    for layer in ("raw", "dwh") for table, schema in LAYERS[layer].items() for column, kind in (c.split(" ") for c in schema.split(", "))
+)
+
 DAILY_LOAD_COMMAND_SQL = f"""
 WITH f AS ({FACT_VISITS_SQL})
 SELECT * FROM f WHERE load_date = DATE '2025-03-31'

@@ -19,6 +19,7 @@ CASES = {
     "dentist_roster_history": (audit.dentist_roster_history, audit.DENTIST_ROSTER_HISTORY_SQL),
     "merge_patients": (identity.merge_patients, identity.MERGE_PATIENTS_SQL),
     "open_warehouse": (stored.open_warehouse, stored.OPEN_WAREHOUSE_SQL),
+    "create_warehouse_tables": (stored.create_warehouse_tables, stored.CREATE_WAREHOUSE_TABLES_SQL),
     "daily_load_command": (stored.daily_load_command, stored.DAILY_LOAD_COMMAND_SQL),
     "erase_patients": (stored.erase_patients, stored.ERASE_PATIENTS_SQL),
 }

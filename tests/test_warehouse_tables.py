@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chairside.operators.incremental import append_unseen, append_unseen_per_key
-from chairside.plans import loads
+from chairside.plans import loads, stored
 from chairside.sources.extracts import ClinicSource
 from chairside.sources.warehouse import Warehouse
 
@@ -62,3 +62,15 @@ def test_tables_with_other_buckets_are_still_read(spark, scratch):
     wh.append("dwh", "t", rows, "id")
     wh.append("dwh", "t", rows)
     assert wh.in_buckets("dwh", "t", "id long, load_date date", "id").count() == 40
+
+
+def test_tables_are_created_once(spark, small_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    assert len(stored.create_tables(wh)) == 8 and stored.create_tables(wh) == []
+    session = spark.newSession()
+    stored.open_tables(session, wh.root)
+    described = stored.describe_columns(session).collect()
+    assert len(described) == 58 and {(r["row_count"], r["null_count"]) for r in described} == {(0, 0)}
+    loads.run_daily(ClinicSource(spark, small_dir), wh, "2025-03-10")
+    before = {t: loads.dwh(wh, t).count() for t in loads.WAREHOUSE_TABLES}
+    assert stored.create_tables(wh) == [] and {t: loads.dwh(wh, t).count() for t in before} == before and before["dim_patients"]
