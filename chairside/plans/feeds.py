@@ -154,13 +154,20 @@ def apply_patient_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_patient_batch(store, initial, src.changes(), highest_patient_id(src))
 
 
+def store_visit_feed(src: ClinicSource, wh: Warehouse) -> DataFrame:
+    """Upsert each fed visit's latest delivery into the visit table of ``wh``; the first time, that is the newest copy.
+
+    Running it again, with the same feed or a longer one, adds no visit twice.
+    """
+    schema = SCHEMAS["visit_feed"].replace("arrived_at TIMESTAMP, ", "")
+    stored = wh.read("source", "visits", schema) if wh.has("source", "visits") else src.current("visits")
+    wh.publish("source", "visits", upsert_latest(stored, src.feed(), "visit_id", "arrived_at", VISIT_COLUMNS))
+    return wh.read("source", "visits", schema)
+
+
 def load_visit_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert each fed visit's latest delivery into the visit table, published whole."""
-    src = ClinicSource(spark, source_dir)
-    wh = Warehouse(spark, new_workspace(spark, "visits"))
-    table = upsert_latest(src.current("visits"), src.feed(), "visit_id", "arrived_at", VISIT_COLUMNS)
-    wh.publish("source", "visits", table)
-    return wh.read("source", "visits", SCHEMAS["visit_feed"].replace("arrived_at TIMESTAMP, ", ""))
+    """The visit table after the whole feed was loaded into it."""
+    return store_visit_feed(ClinicSource(spark, source_dir), Warehouse(spark, new_workspace(spark, "visits")))
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,10 +179,11 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("source", "quarantine", QUARANTINE_SCHEMA)
 
 
-def seed_dentists(spark: SparkSession, source_dir: str, day: dt.date = FIRST_EXTRACT_DAY) -> DataFrame:
-    """Load the master dentist rows of the first copy into a dentist table, once."""
-    src = ClinicSource(spark, source_dir)
-    wh = Warehouse(spark, new_workspace(spark, "seed"))
+def store_master_dentists(src: ClinicSource, wh: Warehouse, day: dt.date = FIRST_EXTRACT_DAY) -> DataFrame:
+    """Add the dentists of the copy of ``day`` to the dentist table of ``wh``, which is created if absent.
+
+    Stored dentists keep their rows.
+    """
     schema = SCHEMAS["dentist_extracts"].replace(", extracted_on DATE", "")
     existing = wh.read("source", "dentists", schema)
     seed = src.copy("dentists", day).withColumn("updated_at", F.lit(None).cast("date")).select(*DENTIST_COLUMNS)
@@ -183,6 +191,11 @@ def seed_dentists(spark: SparkSession, source_dir: str, day: dt.date = FIRST_EXT
     return wh.read("source", "dentists", schema)
 
 
+def seed_dentists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master dentist rows, loaded into a new dentist table."""
+    return store_master_dentists(ClinicSource(spark, source_dir), Warehouse(spark, new_workspace(spark, "seed")))
+
+
 def split_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = ClinicSource(spark, source_dir)
     return split_changes(src.changes(), src.current("patients"))

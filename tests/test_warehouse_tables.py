@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chairside.operators.incremental import append_unseen, append_unseen_per_key
-from chairside.plans import loads, stored
+from chairside.plans import feeds, loads, stored, synthetic
 from chairside.sources.extracts import ClinicSource
 from chairside.sources.warehouse import Warehouse
 
@@ -16,6 +16,8 @@ RUNS = {
     "fact_visits": loads.publish_facts,
     "fact_visits_lookback": lambda src, wh: loads.publish_facts(src, wh, 3),
     "dim_visit_details": loads.publish_details,
+    "fed_visits": feeds.store_visit_feed,
+    "master_dentists": feeds.store_master_dentists,
 }
 
 
@@ -74,3 +76,24 @@ def test_tables_are_created_once(spark, small_dir, scratch):
     loads.run_daily(ClinicSource(spark, small_dir), wh, "2025-03-10")
     before = {t: loads.dwh(wh, t).count() for t in loads.WAREHOUSE_TABLES}
     assert stored.create_tables(wh) == [] and {t: loads.dwh(wh, t).count() for t in before} == before and before["dim_patients"]
+
+
+def test_seeding_keeps_stored_dentists(spark, small_dir, scratch):
+    src, wh = ClinicSource(spark, small_dir), Warehouse(spark, scratch)
+    master = feeds.store_master_dentists(src, wh)
+    changed = master.withColumn("shift", F.lit("Night")).where("dentist_id < 5")
+    wh.publish("source", "dentists", changed)
+    again = feeds.store_master_dentists(src, wh)
+    assert again.count() == master.count() and again.where("shift = 'Night'").count() == again.where("dentist_id < 5").count() > 0
+
+
+def test_made_up_details_fit_visits_without_any(spark, small_dir):
+    made, again = (synthetic.synth_details(spark, small_dir).collect() for _ in range(2))
+    assert made and sorted(map(str, made)) == sorted(map(str, again))
+    ids = [r["visit_id"] for r in made]
+    src = ClinicSource(spark, small_dir)
+    known = {r[0] for r in src.current("visit_details").select("visit_id").collect()}
+    assert len(ids) == len(set(ids)) and not known & set(ids)
+    assert {r["follow_up_required"] for r in made} <= {0, 1}
+    pairs = {tuple(r) for r in src.current("visit_details").select("diagnose", "treatment").distinct().collect()}
+    assert {(r["diagnose"], r["treatment"]) for r in made} <= pairs
