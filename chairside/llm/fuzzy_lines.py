@@ -53,12 +53,16 @@ def shingles(lines: list[str], together: int = 256) -> Iterator[np.ndarray]:
             yield points[end - len(line) : end - SHINGLE + 1]
 
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """Least value of each of the hash functions over a line's shingles."""
-    found = found.astype(np.uint32)
-    least = (found[:8_192] * FACTORS[:, None]).min(1)
-    for i in range(8_192, len(found), 8_192):
-        np.minimum(least, (found[i : i + 8_192] * FACTORS[:, None]).min(1), out=least)
+def signatures(lines: list[str], together: int = 256) -> np.ndarray:
+    """Per line the least value of each of the hash functions over its shingles; many short lines are worked out at once."""
+    least = np.empty((len(lines), len(FACTORS)), np.uint32)
+    for i in range(0, len(lines), together):
+        found = list(shingles(lines[i : i + together], together))
+        ends = np.cumsum([len(x) for x in found])
+        starts = np.concatenate([[0], ends[:-1]])
+        points = np.concatenate(found).astype(np.uint32)
+        for k, factor in enumerate(FACTORS):
+            least[i : i + together, k] = np.minimum.reduceat(points * factor, starts)
     return least
 
 
@@ -101,7 +105,7 @@ def signed_lines(lines: DataFrame) -> DataFrame:
                 continue
             own = batch.take(pa.array(first.values(), pa.int64()))
             texts = own.column(2).to_pylist()
-            least = np.stack([signature(x) for x in shingles(texts)]).astype(np.uint64).reshape(-1, BANDS, ROWS)
+            least = signatures(texts).astype(np.uint64).reshape(-1, BANDS, ROWS)
             bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), least.shape[:2])
             for i in range(ROWS):
                 bands = mix(bands, least[:, :, i])
