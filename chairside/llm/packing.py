@@ -34,6 +34,21 @@ PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø
 PROBE = "It's we'LL O'Neil 'tis x86-64, ÀÉß straße!!?#1 'd'm (a_b) ñandú... '' don't5"
 
 
+class PartTokens(dict):
+    """Memo from a lower-case part of a word to its token ids, asked of a merge model."""
+
+    def __init__(self, model, byte_text: dict[int, str]):
+        super().__init__()
+        self.merge, self.byte_text = model.tokenize, byte_text
+
+    def __missing__(self, text: str) -> bytes:
+        tokens = self.merge(text if text.isascii() else text.translate(self.byte_text))
+        own = array("i", [t.id for t in tokens]).tobytes()
+        if len(text) <= LONGEST_KEPT:
+            self[text] = own
+        return own
+
+
 class WordTokens(dict):
     """Memo from a word's UTF-8 bytes to its 32-bit token ids, filled by a tokenizer file.
 
@@ -49,29 +64,23 @@ class WordTokens(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.holds_added = re.compile("|".join(added) or "(?!)").search
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.byte_text = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)}
-        self.merge, self.parts, self.direct = self.tokenizer.model.tokenize, {}, True
+        self.parts = PartTokens(self.tokenizer.model, {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x100)})
+        self.direct = True
         self.direct = all(self[w.encode()] == self.whole(w) for w in PROBE.split())
         self.clear()
 
     def whole(self, word: str) -> bytes:
         return array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def part(self, text: str) -> bytes:
-        tokens = self.merge(text if text.isascii() else text.translate(self.byte_text))
-        own = array("i", [t.id for t in tokens]).tobytes()
-        if len(text) <= LONGEST_KEPT:
-            self.parts[text] = own
-        return own
-
     def __missing__(self, raw: bytes) -> bytes:
-        word, known = raw.decode(), self.parts.get
+        word = raw.decode()
         low = word.lower()
         plain = self.direct and (word.isascii() and word.isprintable() or PLAIN.fullmatch(word))
-        if plain and not any(t in low for t in self.added):
-            own = b"".join([known(p) or self.part(p) for p in PARTS.findall(low)])
+        if plain and not self.holds_added(low):
+            own = self.parts[low] if low.isalpha() else b"".join(map(self.parts.__getitem__, PARTS.findall(low)))
         else:
             own = self.whole(word)
         if len(raw) <= LONGEST_KEPT:
