@@ -6,27 +6,33 @@ replayed after a failure overwrites exactly its own partition, and the stream's
 records which batches are done, so a stopped job restarts where it left off, losing and
 duplicating nothing.
 
-Per-key state (earliest or latest delivery of a visit) lives in Spark's state store as a
-streaming aggregation in update mode; each batch writes only the keys it changed. Readers
-take, per key, the row of the newest batch. Distinct patient counts use mergeable
+Per-key state (earliest or latest delivery of a visit) is a streaming aggregation in update
+mode, kept on disk by the RocksDB state store; each batch writes only the keys it changed. Readers
+take, per key, the row of the newest batch, so revenue, late visits and the patient table can be read
+between any two batches. Distinct patient counts use mergeable
 HyperLogLog sketches written per batch, so they need no state at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.columns import utc_date
 from chairside.plans.clinic import VISIT_COMPARED
+from chairside.plans.feeds import PATIENT_COLUMNS, QUARANTINE_SCHEMA, SourceStore, apply_patient_changes, highest_patient_id
 from chairside.session import new_workspace
 from chairside.sources.extracts import SCHEMAS, ClinicSource
+from chairside.sources.warehouse import Warehouse
 
 FEED_FILE = "visit_feed.parquet"
 CHANGES_FILE = "patient_changes.parquet"
 EPOCH = "_epoch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -60,11 +66,12 @@ def feed_hours(feed: DataFrame) -> tuple[int, int]:
 
 
 class EpochSink:
-    """foreachBatch writer: each batch replaces its own ``_epoch`` partition of ``path``."""
+    """foreachBatch writer: each batch replaces its own ``_epoch`` partition of ``path``, divided further by the columns ``by``."""
 
-    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None, by: tuple[str, ...] = ()):
         self.path = path
         self.transform = transform
+        self.by = by
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         out = self.transform(batch, epoch_id) if self.transform else batch
@@ -72,20 +79,30 @@ class EpochSink:
             out.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH)
+            .partitionBy(EPOCH, *self.by)
             .parquet(self.path)
         )
 
 
-def run_to_end(stream: DataFrame, sink: EpochSink, checkpoint: str, mode: str = "update") -> None:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on the executors' disks instead of in memory.
+
+    A stream that continues from a checkpoint keeps the kind of store it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
     """Run a streaming query until its source has nothing more, then stop it."""
-    q = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    with state_on_disk(stream.sparkSession):
+        q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -146,21 +163,57 @@ def stream_feed_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- latest values per visit: daily revenue ---------------------------------------------------------
 
+DAY = "day"
+
+
 def latest_visit_stream(feed: DataFrame) -> DataFrame:
+    """Each visit's latest values, and all business days it was ever delivered with."""
     others = [c for c in VISIT_COMPARED if c != "visit_id"]
-    latest = feed.groupBy("visit_id").agg(F.max(F.struct("arrived_at", *others)).alias("_v"))
-    return latest.select("visit_id", *[F.col(f"_v.{c}").alias(c) for c in ["arrived_at", *others]])
+    latest = feed.groupBy("visit_id").agg(
+        F.max(F.struct("arrived_at", *others)).alias("_v"), F.collect_set(day_text("visit_date")).alias("days")
+    )
+    return latest.select("visit_id", "days", *[F.col(f"_v.{c}").alias(c) for c in ("visit_date", "dentist_id", "cost")])
+
+
+def day_text(column: str) -> F.Column:
+    """A day as the name of its partition; visits without a day share one."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("none"))
+
+
+class RevenueTable:
+    """Visits and revenue per business day and dentist below ``path``, brought up to date by every batch.
+
+    A batch stores the visits it changed under each day they belong or belonged to, and then adds up
+    only the days it touched. The newest batch that touched a day holds the day's totals.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.visits, self.totals = spark, f"{path}/visits", f"{path}/totals"
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        placed = batch.withColumn(DAY, F.explode("days")).withColumn("counts", F.col(DAY) == day_text("visit_date")).drop("days")
+        EpochSink(self.visits, by=(DAY,))(placed, epoch_id)
+        stored = _read(self.spark, self.visits, f"visit_id BIGINT, visit_date DATE, dentist_id INT, cost INT, counts BOOLEAN, {DAY} STRING")
+        touched = stored.where(F.col(EPOCH) == epoch_id).select(DAY).distinct()
+        days = [r[0] for r in touched.collect()]  # calendar days, to read no other partitions
+        latest = newest_per_key(stored.where(F.col(DAY).isin(days)), [DAY, "visit_id"]).where("counts")
+        totals = latest.groupBy(DAY, "visit_date", "dentist_id").agg(
+            F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum(F.col("cost").cast("bigint")), F.lit(0)).alias("revenue")
+        )
+        EpochSink(self.totals)(touched.join(totals, DAY, "left"), epoch_id)  # a day that lost all its visits keeps an empty row
+
+    def read(self) -> DataFrame:
+        rows = _read(self.spark, self.totals, f"{DAY} STRING, visit_date DATE, dentist_id INT, visits BIGINT, revenue BIGINT")
+        newest = rows.groupBy(DAY).agg(F.max(EPOCH).alias(EPOCH))
+        return rows.join(newest, [DAY, EPOCH]).where("visits > 0").select("visit_date", "dentist_id", "visits", "revenue")
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits and revenue per business day and dentist, each visit once at its latest values."""
     ws = new_workspace(spark, "daily-revenue")
-    feed = read_stream(spark, source_dir, "visit_feed", FEED_FILE)
-    run_to_end(latest_visit_stream(feed), EpochSink(f"{ws}/latest"), f"{ws}/checkpoint")
-    latest = newest_per_key(_read(spark, f"{ws}/latest", FEED_FACT_SCHEMA), ["visit_id"])
-    return latest.groupBy("visit_date", "dentist_id").agg(
-        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum(F.col("cost").cast("bigint")), F.lit(0)).alias("revenue")
-    )
+    table = RevenueTable(spark, f"{ws}/revenue")
+    run_to_end(latest_visit_stream(read_stream(spark, source_dir, "visit_feed", FEED_FILE)), table, f"{ws}/checkpoint")
+    return table.read()
 
 
 # -- arrivals per five-minute window ----------------------------------------------------------------
@@ -192,18 +245,31 @@ def stream_arrival_counts_5min(spark: SparkSession, source_dir: str) -> DataFram
 # -- late visits ---------------------------------------------------------------------------------------
 
 def first_arrival_stream(feed: DataFrame) -> DataFrame:
-    first = feed.groupBy("visit_id").agg(F.min(F.struct("arrived_at", "visit_date")).alias("_f"))
-    return first.select("visit_id", F.col("_f.arrived_at").alias("first_arrived_at"), F.col("_f.visit_date").alias("visit_date"))
+    first = feed.groupBy("visit_id").agg(F.min(F.struct("arrived_at", "visit_date")).alias("_f"), F.count(F.lit(1)).alias("deliveries"))
+    days = F.datediff(utc_date("_f.arrived_at"), F.col("_f.visit_date")) - 1
+    return first.select(
+        "visit_id", F.col("_f.visit_date").alias("visit_date"), F.col("_f.arrived_at").alias("first_arrived_at"),
+        F.greatest(F.coalesce(days, F.lit(0)), F.lit(0)).alias("days_late"), "deliveries",
+    )
+
+
+def late_visit_sink(path: str) -> EpochSink:
+    """Stores late visits as they come in, and visits delivered again, which may turn out to have been in time."""
+    return EpochSink(path, lambda b, _e: b.where("days_late > 0 OR deliveries > 1").drop("deliveries"))
+
+
+def late_visits(spark: SparkSession, path: str) -> DataFrame:
+    """The visits flagged as late so far, each once."""
+    rows = _read(spark, path, "visit_id BIGINT, visit_date DATE, first_arrived_at TIMESTAMP, days_late INT")
+    return newest_per_key(rows, ["visit_id"]).where("days_late > 0")
 
 
 def stream_late_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits whose first delivery arrived more than a day after their business day."""
     ws = new_workspace(spark, "late")
     feed = read_stream(spark, source_dir, "visit_feed", FEED_FILE)
-    run_to_end(first_arrival_stream(feed), EpochSink(f"{ws}/first"), f"{ws}/checkpoint")
-    first = newest_per_key(_read(spark, f"{ws}/first", "visit_id BIGINT, first_arrived_at TIMESTAMP, visit_date DATE"), ["visit_id"])
-    days = F.datediff(utc_date("first_arrived_at"), F.col("visit_date")) - 1
-    return first.where(days > 0).select("visit_id", "visit_date", "first_arrived_at", days.alias("days_late"))
+    run_to_end(first_arrival_stream(feed), late_visit_sink(f"{ws}/late"), f"{ws}/checkpoint")
+    return late_visits(spark, f"{ws}/late")
 
 
 # -- distinct patients per day from sketches --------------------------------------------------------
@@ -221,10 +287,7 @@ def stream_patient_sketches(spark: SparkSession, folder: str, path: str, checkpo
         sketches(batch, epoch_id)
 
     feed = read_stream(spark, folder, "visit_feed", pattern)
-    q = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    run_to_end(feed, per_batch, checkpoint, "append")
 
 
 def approx_feed_patients_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,37 +309,40 @@ def approx_feed_patients_per_day(spark: SparkSession, source_dir: str) -> DataFr
 
 # -- patient change stream applied to the patient table --------------------------------------------
 
-CHANGE_LOG_SCHEMA = SCHEMAS["patient_changes"]
+class PatientTable:
+    """The patient table of a warehouse, kept current by a stream of changes.
 
+    Each batch logs its distinct change rows by batch number and then publishes, in one commit, the patients and
+    the quarantine that all changes so far give: the last complaint of each known patient, and new patients
+    numbered after ``highest_id`` in (changed_at, change_id) order. So neither the order of arrival
+    nor a repeated batch changes the table. A new patient's id may still move while earlier changes arrive.
+    """
 
-def stream_patient_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the patient change stream to the latest patient table; the table at the end.
+    def __init__(self, wh: Warehouse, initial: DataFrame, highest_id: int):
+        self.wh, self.initial, self.highest_id = wh, initial, highest_id
+        self.log = EpochSink(wh.path("source", "patient_changes"), lambda b, _e: b.distinct())
 
-    Each batch logs its distinct change rows (exactly once, by batch partition) and
-    quarantines its rejects; the patient table is the latest copy with the logged changes
-    applied: last complaint per known patient, new patients numbered after the highest id
-    in (changed_at, change_id) order, so the result does not depend on arrival order.
-    """
-    from chairside.plans.feeds import PATIENT_COLUMNS, apply_patient_changes, highest_patient_id, patient_change_rejects
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        self.log(batch, epoch_id)
+        changes = _read(self.wh.spark, self.log.path, SCHEMAS["patient_changes"]).drop(EPOCH).distinct()
+        patients, rejects = apply_patient_changes(self.initial, changes, self.highest_id)
+        self.wh.forget_older("source", "patients")  # the table of the last batch stays for those who read it now
+        self.wh.publish_many({("source", "patients"): patients, ("source", "quarantine"): rejects})
 
-    ws = new_workspace(spark, "patient-upserts")
-    src = ClinicSource(spark, source_dir)
-    initial = src.current("patients").select(*PATIENT_COLUMNS)
-    log = EpochSink(f"{ws}/changes", lambda b, _e: b.distinct())
-    quarantine = EpochSink(f"{ws}/quarantine", lambda b, _e: patient_change_rejects(b, initial))
+    def read(self) -> DataFrame:
+        return SourceStore(self.wh).patients(self.initial)
 
-    def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        log(batch, epoch_id)
-        quarantine(batch, epoch_id)
+    def quarantine(self) -> DataFrame:
+        return self.wh.read("source", "quarantine", QUARANTINE_SCHEMA)
 
-    stream = read_stream(spark, source_dir, "patient_changes", CHANGES_FILE)
-    q = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{ws}/checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    changes = _read(spark, f"{ws}/changes", CHANGE_LOG_SCHEMA).drop(EPOCH).distinct()
-    table, _rejects = apply_patient_changes(initial, changes, highest_patient_id(src))
-    return table
+
+def stream_patient_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the patient change stream to the latest patient table; the table at the end."""
+    ws = new_workspace(spark, "patient-upserts")
+    src = ClinicSource(spark, source_dir)
+    table = PatientTable(Warehouse(spark, f"{ws}/tables"), src.current("patients").select(*PATIENT_COLUMNS), highest_patient_id(src))
+    run_to_end(read_stream(spark, source_dir, "patient_changes", CHANGES_FILE), table, f"{ws}/checkpoint", "append")
+    return table.read()
 
 
 # -- reference SQL (DuckDB, over the delivered tables registered under their own names) -------

@@ -1,8 +1,14 @@
 """Streaming ingest: batching and restarts do not change the final tables."""
 
+from pathlib import Path
+
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from chairside.plans.feeds import APPLY_PATIENT_FEED_SQL, PATIENT_COLUMNS, highest_patient_id
 from chairside.sources.extracts import ClinicSource
+from chairside.sources.warehouse import Warehouse
 from chairside.streaming import feed as S
 from chairside.testing import compare_with_sql
 
@@ -39,8 +45,6 @@ def test_restart_job_matches_single_run(spark, small_dir):
 
 
 def test_sketch_estimate_within_five_percent(spark, mid_dir):
-    from pyspark.sql import functions as F
-
     est = {r.visit_date: (r.visits, r.patients_est) for r in S.approx_feed_patients_per_day(spark, mid_dir).collect()}
     feed = ClinicSource(spark, mid_dir).feed()
     exact = feed.groupBy("visit_date").agg(F.countDistinct("visit_id").alias("v"), F.countDistinct("patient_id").alias("p")).collect()
@@ -49,3 +53,62 @@ def test_sketch_estimate_within_five_percent(spark, mid_dir):
         visits, patients = est[r.visit_date]
         assert visits == r.v
         assert abs(patients - r.p) <= 0.05 * r.p
+
+
+def parts_of(table, folder, column):
+    """Drops ``table`` into ``folder`` in two deliveries, split at the middle of ``column``; yields after each."""
+    middle = table.agg(F.expr(f"percentile_approx(unix_micros({column}), 0.5)")).first()[0]
+    for early in (True, False):
+        table.where((F.unix_micros(column) <= middle) == early).write.mode("append").parquet(folder)
+        yield
+
+
+def expected(sql, folder, **tables):
+    """``sql`` over what was delivered to ``folder`` so far."""
+    db = duckdb.connect()
+    db.execute("SET TimeZone = 'UTC'")
+    for name, path in {**tables, Path(folder).name: f"{folder}/*.parquet"}.items():
+        db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return sorted(map(repr, db.execute(sql).fetchall()))
+
+
+def rows(df, sql_columns):
+    return sorted(repr(tuple(r)) for r in df.select(*sql_columns).collect())
+
+
+def test_revenue_and_late_visits_are_right_between_deliveries(spark, small_dir, scratch):
+    landing = f"{scratch}/visit_feed"
+    revenue, late = S.RevenueTable(spark, f"{scratch}/revenue"), f"{scratch}/late"
+    late_sql = f"SELECT visit_id, visit_date, days_late FROM ({S.STREAM_LATE_VISITS_SQL})"
+    for _ in parts_of(ClinicSource(spark, small_dir).feed(), landing, "arrived_at"):
+        feed = S.read_stream(spark, landing, "visit_feed", files_per_batch=1)
+        S.run_to_end(S.latest_visit_stream(feed), revenue, f"{scratch}/c1")
+        S.run_to_end(S.first_arrival_stream(feed), S.late_visit_sink(late), f"{scratch}/c2")
+        assert rows(revenue.read(), ["visit_date", "dentist_id", "visits", "revenue"]) == expected(S.STREAM_DAILY_REVENUE_SQL, landing)
+        assert rows(S.late_visits(spark, late), ["visit_id", "visit_date", "days_late"]) == expected(late_sql, landing)
+    assert list(Path(f"{scratch}/c1/state").rglob("*.zip")), "state is kept by RocksDB"
+
+
+def test_a_visit_that_moves_leaves_its_old_day(spark, scratch):
+    schema = "arrived_at TIMESTAMP, visit_id BIGINT, patient_id BIGINT, dentist_id INT, cost INT, payment_method STRING, visit_day STRING, visit_date DATE"
+    table = S.RevenueTable(spark, f"{scratch}/revenue")
+    found = []
+    # Deliveries made up for this test: the visit moves to the next day, then an older delivery comes late.
+    for hour, day, cost in ((9, "2025-03-03", 50), (11, "2025-03-04", 70), (10, None, 60)):
+        row = spark.sql(f"SELECT timestamp'2025-03-04 {hour}:00:00' arrived_at, 1L visit_id, 2L patient_id, 3 dentist_id, {cost} cost, 'Cash' payment_method, 'x' visit_day, CAST({repr(day) if day else 'NULL'} AS DATE) visit_date")
+        row.select(*[c.split(" ")[0] for c in schema.split(", ")]).write.mode("append").parquet(f"{scratch}/in")
+        S.run_to_end(S.latest_visit_stream(S.read_stream(spark, f"{scratch}/in", "visit_feed")), table, f"{scratch}/c")
+        found.append([(str(r.visit_date), r.visits, r.revenue) for r in table.read().collect()])
+    assert found == [[("2025-03-03", 1, 50)], [("2025-03-04", 1, 70)], [("2025-03-04", 1, 70)]]
+
+
+def test_patients_are_right_between_deliveries_and_after_a_repeated_batch(spark, small_dir, scratch):
+    src, landing = ClinicSource(spark, small_dir), f"{scratch}/patient_changes"
+    table = S.PatientTable(Warehouse(spark, f"{scratch}/tables"), src.current("patients").select(*PATIENT_COLUMNS), highest_patient_id(src))
+    for _ in parts_of(src.changes(), landing, "changed_at"):
+        S.run_to_end(S.read_stream(spark, landing, "patient_changes"), table, f"{scratch}/c", "append")
+        wanted = expected(APPLY_PATIENT_FEED_SQL, landing, patient_extracts=f"{small_dir}/patient_extracts.parquet")
+        assert rows(table.read(), PATIENT_COLUMNS) == wanted
+    again = spark.read.parquet(table.log.path).where("_epoch = 1").drop("_epoch").checkpoint()
+    table(again, 1)
+    assert rows(table.read(), PATIENT_COLUMNS) == wanted
