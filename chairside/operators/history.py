@@ -20,7 +20,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,33 +152,6 @@ def history_from_snapshots(
     return versions if closed is None else closed.unionByName(versions)
 
 
-def _replay_sql_nulls(tracked: Sequence[str]):
-    cols = list(tracked)
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["load_date", "_seed"], ascending=[True, False], kind="stable")
-        versions: list[dict] = []
-        for row in pdf.to_dict("records"):
-            day = row["load_date"]
-            if row.get("_seed", 0) == 1:
-                versions.append({**{c: row[c] for c in cols}, "load_date": day, "end_date": row["end_date"]})
-                continue
-            for v in versions:
-                if v["end_date"] is None and any(
-                    v[c] is not None and row[c] is not None and v[c] != row[c] for c in cols
-                ):
-                    v["end_date"] = day
-            if not any(
-                v["end_date"] is None and all(v[c] is not None and row[c] is not None and v[c] == row[c] for c in cols)
-                for v in versions
-            ):
-                versions.append({**{c: row[c] for c in cols}, "load_date": day, "end_date": None})
-        out = pd.DataFrame(versions, columns=[*cols, "load_date", "end_date"])
-        return out
-
-    return replay
-
-
 def history_from_snapshots_sql_nulls(
     snapshots: DataFrame,
     key: str,
@@ -189,28 +161,33 @@ def history_from_snapshots_sql_nulls(
     """Replay of ``scd2_apply(..., null_safe=False)`` over all days in one shuffle.
 
     With SQL comparisons a key can hold several open versions, and whether a day closes or
-    adds one depends on all of them, which plain windows cannot follow. Each key's rows
-    (at most one per load day, plus its stored versions) are replayed in date order by a
-    grouped pandas function; the work is partitioned by key.
+    adds one depends on all of them, which plain windows cannot follow. So each key's rows
+    (at most one per load day, plus its stored versions) are gathered in date order and folded into its versions.
     """
     tracked = list(tracked)
-    rows = snapshots.select(key, *tracked, "load_date", F.lit(None).cast("date").alias("end_date"), F.lit(0).alias("_seed"))
-    if current is not None:
-        rows = current.select(key, *tracked, "load_date", "end_date", F.lit(1).alias("_seed")).unionByName(rows)
-    schema = rows.drop("_seed").schema
-    tracked_fields = [f for f in schema.fields if f.name in tracked]
-    out_schema = ", ".join(
-        [f"{key} {schema[key].dataType.simpleString()}"]
-        + [f"{f.name} {f.dataType.simpleString()}" for f in tracked_fields]
-        + ["load_date date", "end_date date"]
-    )
-    fn = _replay_sql_nulls(tracked)
+    unended = F.lit(None).cast("date")
+    rows = snapshots.select(key, F.struct("load_date", F.lit(1).alias("seen"), *tracked, unended.alias("end_date")).alias("row"))
+    if current is not None:  # stored versions come before the copy of the same day
+        stored = current.select(key, F.struct("load_date", F.lit(0).alias("seen"), *tracked, "end_date").alias("row"))
+        rows = stored.unionByName(rows)
+
+    def version(row: F.Column, end_date: F.Column) -> F.Column:
+        return F.struct(*[row[c].alias(c) for c in (*tracked, "load_date")], end_date.alias("end_date"))
+
+    def apply_row(versions: F.Column, row: F.Column) -> F.Column:
+        new, copy = [row[c] for c in tracked], row["seen"] == 1
+
+        def closes(v: F.Column) -> F.Column:
+            return copy & v["end_date"].isNull() & conflicting([v[c] for c in tracked], new)
+
+        def holds(v: F.Column) -> F.Column:
+            return copy & v["end_date"].isNull() & strictly_equal([v[c] for c in tracked], new)
 
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.astype(object).where(pdf.notna(), None)
-        out = fn(pdf)
-        out.insert(0, key, pdf[key].iloc[0])
-        return out
+        kept = F.transform(versions, lambda v: version(v, F.when(closes(v), row["load_date"]).otherwise(v["end_date"])))
+        added = F.when(F.exists(versions, holds), F.slice(versions, 1, 0)).otherwise(F.array(version(row, row["end_date"])))
+        return F.concat(kept, added)
 
-    replayed = rows.groupBy(key).applyInPandas(per_key, out_schema)
-    return replayed.withColumn("is_active", F.when(F.col("end_date").isNull(), 1).otherwise(0))
+    by_key = rows.groupBy(key).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    none_yet = F.transform(F.slice("rows", 1, 0), lambda row: version(row, row["end_date"]))
+    versions = by_key.select(key, F.explode(F.aggregate("rows", none_yet, apply_row)).alias("v")).select(key, "v.*")
+    return versions.withColumn("is_active", F.when(F.col("end_date").isNull(), 1).otherwise(0))
