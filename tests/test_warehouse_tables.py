@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chairside.operators.incremental import append_unseen, append_unseen_per_key
-from chairside.plans import feeds, loads, stored, synthetic
+from chairside.plans import clinic, feeds, loads, serving, stored, synthetic
 from chairside.sources.extracts import ClinicSource
 from chairside.sources.warehouse import Warehouse
+from chairside.testing import compare_with_sql
 
 RUNS = {
     "dim_dentists": lambda src, wh: loads.publish_dimension(src, wh, "dim_dentists"),
@@ -97,3 +98,15 @@ def test_made_up_details_fit_visits_without_any(spark, small_dir):
     assert {r["follow_up_required"] for r in made} <= {0, 1}
     pairs = {tuple(r) for r in src.current("visit_details").select("diagnose", "treatment").distinct().collect()}
     assert {(r["diagnose"], r["treatment"]) for r in made} <= pairs
+
+
+def test_analyst_sql_reads_every_layer_with_bound_values(spark, small_dir):
+    text = """SELECT f.dentist_id, count(*) AS visits, (SELECT count(*) FROM staging_dentists) AS dentists
+              FROM fact_visits f JOIN raw_visits r ON r.visit_id = f.visit_id AND r.load_date = f.load_date
+              WHERE f.load_date >= :since GROUP BY f.dentist_id"""
+    found = serving.warehouse_sql(spark, small_dir, text, {"since": dt.date(2025, 3, 10)})
+    ok, msg = compare_with_sql(found, small_dir, f"""
+        SELECT dentist_id, count(*) AS visits,
+               (SELECT count(*) FROM (SELECT DISTINCT * FROM dentist_extracts WHERE extracted_on = DATE '2025-03-31')) AS dentists
+        FROM ({clinic.FACT_VISITS_SQL}) WHERE load_date >= DATE '2025-03-10' GROUP BY dentist_id""")
+    assert ok, msg
