@@ -112,3 +112,29 @@ def test_patients_are_right_between_deliveries_and_after_a_repeated_batch(spark,
     again = spark.read.parquet(table.log.path).where("_epoch = 1").drop("_epoch").checkpoint()
     table(again, 1)
     assert rows(table.read(), PATIENT_COLUMNS) == wanted
+
+
+@pytest.fixture(scope="module")
+def tables_in_parts(spark, small_dir, tmp_path_factory):
+    """The delivered tables, each stored as a folder of several files."""
+    folder = tmp_path_factory.mktemp("delivered")
+    for name in ("visit_feed", "patient_changes", "patient_extracts"):
+        ClinicSource(spark, small_dir).table(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_patients_per_day_of_a_feed_in_several_files(spark, small_dir, tables_in_parts):
+    columns = ["visit_date", "visits", "patients_est"]
+    whole = rows(S.approx_feed_patients_per_day(spark, small_dir), columns)
+    assert whole and rows(S.approx_feed_patients_per_day(spark, tables_in_parts), columns) == whole
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (S.stream_patient_upserts, APPLY_PATIENT_FEED_SQL),
+    ],
+)
+def test_tables_in_several_files_are_streamed_whole(spark, small_dir, tables_in_parts, job, sql):
+    ok, msg = compare_with_sql(job(spark, tables_in_parts), small_dir, sql)
+    assert ok, msg
