@@ -136,6 +136,7 @@ def test_patients_per_day_of_a_feed_in_several_files(spark, small_dir, tables_in
         (S.stream_arrival_counts_5min, S.STREAM_ARRIVAL_COUNTS_5MIN_SQL),
         (S.stream_daily_revenue, S.STREAM_DAILY_REVENUE_SQL),
         (S.stream_feed_to_fact, S.FEED_FACT_SQL),
+        (S.stream_late_visits, S.STREAM_LATE_VISITS_SQL),
     ],
 )
 def test_tables_in_several_files_are_streamed_whole(spark, small_dir, tables_in_parts, job, sql):
