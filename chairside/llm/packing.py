@@ -34,6 +34,15 @@ PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø
 PROBE = "It's we'LL O'Neil 'tis x86-64, ÀÉß straße!!?#1 'd'm (a_b) ñandú... '' don't5"
 
 
+@lru_cache(1)
+def load_tokenizer(path: str):
+    """The tokenizer of this Python worker. Only the model is shared by its tasks; what a task learns of words goes with it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class PartTokens(dict):
     """Memo from a lower-case part of a word to its token ids, asked of a merge model."""
 
@@ -60,10 +69,9 @@ class WordTokens(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = load_tokenizer(path)
         added = [re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.holds_added = re.compile("|".join(added) or "(?!)").search
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
@@ -96,17 +104,11 @@ class WordTokens(dict):
         return found
 
 
-@lru_cache(1)
-def word_tokens(path: str) -> WordTokens:
-    """The memo of this Python worker; tasks that run in it one after the other share what they have learnt."""
-    return WordTokens(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, doc_id: str, text: str) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document cut after each ``capacity`` ids."""
 
     def start():
-        words, last = word_tokens(tokenizer), end_id.to_bytes(4, "little")
+        words, last = WordTokens(tokenizer), end_id.to_bytes(4, "little")
 
         def one(raw: bytes) -> tuple:
             own = words.ids(raw) + last
