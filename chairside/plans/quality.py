@@ -14,16 +14,24 @@ from chairside.sources.extracts import LAST_EXTRACT_DAY, SOURCE_TABLES, ClinicSo
 # Business days the warehouse holds after loading the whole extract span.
 LOADED_BUSINESS_DAYS = (dt.date(2025, 3, 1), dt.date(2025, 3, 30))
 
+#: Spark's ``spark.shuffle.sort.bypassMergeThreshold``.
+MOST_PARTS = 200
 
-def copy_profile(extracts: DataFrame, key: str) -> DataFrame:
+
+def copy_profile(extracts: DataFrame, key: str, part_rows: int = 200_000) -> DataFrame:
     """Per copy day: rows, distinct rows, repeats, distinct keys, conflicting keys, NULL keys.
 
-    Three aggregations, each partial before its shuffle: exact rows with their multiplicity,
-    then keys with their number of distinct rows, then days.
+    Nearly all rows differ, so they are dealt once, by day and key, into parts of about ``part_rows``. Each part
+    counts exact rows with their multiplicity and then keys with their number of distinct rows, and only
+    the sums per day are shuffled again. Rows without a key are dealt by all their values. Up to ``MOST_PARTS`` parts
+    are written straight to disk, while more would be sorted in memory first; beyond that, parts grow.
     """
     cols = extracts.columns
-    exact = extracts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    keys = exact.groupBy("extracted_on", key).agg(F.count(F.lit(1)).alias("_variants"), F.sum("_n").alias("_rows"))
+    part = ["extracted_on", key, "_spread"]
+    spread = extracts.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64(*cols)))
+    dealt = spread.repartition(min(MOST_PARTS, extracts.count() // part_rows + 1), *part)
+    exact = dealt.groupBy(*cols, "_spread").agg(F.count(F.lit(1)).alias("_n"))
+    keys = exact.groupBy(*part).agg(F.count(F.lit(1)).alias("_variants"), F.sum("_n").alias("_rows"))
     return keys.groupBy("extracted_on").agg(
         F.sum("_rows").alias("rows"),
         F.sum("_variants").alias("distinct_rows"),

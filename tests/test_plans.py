@@ -4,8 +4,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from chairside.plans import loads, quality, reports, serving
+from chairside.plans.quality import copy_profile
 
 
 def plan_text(df) -> str:
@@ -33,3 +35,15 @@ def test_current_copy_filter_reaches_the_scan(spark, small_dir):
     plan = plan_text(reports.daily_revenue_by_dentist(spark, small_dir))
     assert "PushedFilters: [IsNotNull(extracted_on), EqualTo(extracted_on" in plan
     assert "ReadSchema: struct<visit_id:bigint" in plan
+
+
+def test_copy_profile_deals_a_large_copy_into_parts_of_bounded_size(spark, capsys):
+    """Made-up copy of one day: 200 keys, one repeated row, one key with two rows, 30 rows without a key, two of them equal."""
+    values = [(i, "a") for i in range(200)] + [(0, "a"), (1, "b")] + [(None, str(max(i, 1))) for i in range(30)]
+    copies = spark.createDataFrame(values, "k long, v string").withColumn("extracted_on", F.lit("2025-03-02").cast("date"))
+    found = copy_profile(copies, "k", part_rows=10)
+    row = found.select("rows", "distinct_rows", "repeated_rows", "distinct_keys", "conflicting_keys", "null_keys").collect()
+    assert [tuple(r) for r in row] == [(232, 230, 2, 200, 1, 30)]
+    capsys.readouterr()
+    found.explain()
+    assert ", 24), REPARTITION_BY_NUM" in capsys.readouterr().out
