stream_daily_revenue: keep a day's visits in few files and read them less often

Symptom: most of the job's CPU time went into writing, listing and reading small files: every task of a batch wrote a file for every day it held.
Evidence: on 70000 visits of 86 days a batch left 892 files, which were then read three times with 256 tasks each; the folders were listed by one task each.
Fix: a batch's visits are rebalanced by day before they are written, the day totals come from one read of them instead of two and a join, and folders are listed by at most as many tasks as a shuffle has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 329 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 84 MB; at 6 GB of input CPU 1006 -> 521 s, shuffle 0.26 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 76 -> 268 MB; with hot keys, at 1 GB of input CPU 816 -> 319 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 84 MB.

@@ -16,7 +16,7 @@ HyperLogLog sketches written per batch, so they need no state at all.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ from chairside.sources.warehouse import Warehouse
 EPOCH = "_epoch"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ADAPTIVE = "spark.sql.adaptive.enabled"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -91,17 +93,27 @@ class EpochSink:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside only."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started inside keep their state on the executors' disks instead of in memory.
 
     A stream that continues from a checkpoint keeps the kind of store it began with.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    return setting(spark, STATE_STORE, STATE_ON_DISK)
+
+
+def folders_listed_together(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside, the folders of a table are listed by at most as many tasks as a shuffle has, not by a task for each folder."""
+    return setting(spark, LISTING_TASKS, spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
@@ -198,15 +210,20 @@ class RevenueTable:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         placed = batch.withColumn(DAY, F.explode("days")).withColumn("counts", F.col(DAY) == day_text("visit_date")).drop("days")
-        EpochSink(self.visits, by=(DAY,))(placed, epoch_id)
-        stored = _read(self.spark, self.visits, f"visit_id BIGINT, visit_date DATE, dentist_id INT, cost INT, counts BOOLEAN, {DAY} STRING")
+        # Rebalanced, a day's visits lie in few files, not in one per task; Spark turns this off for streams with state.
+        with setting(batch.sparkSession, ADAPTIVE, "true"):
+            EpochSink(self.visits, by=(DAY,))(placed.hint("rebalance", DAY), epoch_id)
+        with folders_listed_together(self.spark):
+            stored = _read(self.spark, self.visits, f"visit_id BIGINT, visit_date DATE, dentist_id INT, cost INT, counts BOOLEAN, {DAY} STRING")
         touched = stored.where(F.col(EPOCH) == epoch_id).select(DAY).distinct()
         days = [r[0] for r in touched.collect()]  # calendar days, to read no other partitions
-        latest = newest_per_key(stored.where(F.col(DAY).isin(days)), [DAY, "visit_id"]).where("counts")
-        totals = latest.groupBy(DAY, "visit_date", "dentist_id").agg(
-            F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum(F.col("cost").cast("bigint")), F.lit(0)).alias("revenue")
+        latest = newest_per_key(stored.where(F.col(DAY).isin(days)), [DAY, "visit_id"])
+        # Visits that left a day add nothing to it, but a day that lost all its visits so keeps an empty row.
+        here = latest.select(DAY, "counts", *[F.when(F.col("counts"), F.col(c)).alias(c) for c in ("visit_date", "dentist_id", "cost")])
+        totals = here.groupBy(DAY, "visit_date", "dentist_id").agg(
+            F.count_if("counts").alias("visits"), F.coalesce(F.sum(F.col("cost").cast("bigint")), F.lit(0)).alias("revenue")
         )
-        EpochSink(self.totals)(touched.join(totals, DAY, "left"), epoch_id)  # a day that lost all its visits keeps an empty row
+        EpochSink(self.totals)(totals, epoch_id)
 
     def read(self) -> DataFrame:
         rows = _read(self.spark, self.totals, f"{DAY} STRING, visit_date DATE, dentist_id INT, visits BIGINT, revenue BIGINT")

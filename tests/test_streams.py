@@ -102,6 +102,31 @@ def test_a_visit_that_moves_leaves_its_old_day(spark, scratch):
     assert found == [[("2025-03-03", 1, 50)], [("2025-03-04", 1, 70)], [("2025-03-04", 1, 70)]]
 
 
+def test_a_batch_stores_the_visits_of_a_day_in_one_file(spark, small_dir, scratch):
+    table = S.RevenueTable(spark, f"{scratch}/revenue")
+    S.run_to_end(S.latest_visit_stream(S.delivered_stream(spark, small_dir, "visit_feed")), table, f"{scratch}/c")
+    days = list(Path(table.visits).glob("_epoch=0/day=*"))
+    assert len(days) > 1 and [len(list(day.glob("*.parquet"))) for day in days] == [1] * len(days)
+
+
+def test_revenue_of_empty_repeated_and_missing_values(spark, scratch):
+    landing, table = f"{scratch}/visit_feed", S.RevenueTable(spark, f"{scratch}/revenue")
+    # Deliveries made up for this test: (hour, visit, dentist, cost, day); the second batch moves visits between days and to no day.
+    batches = [
+        [],
+        [(1, 1, 7, 50, 3), (1, 1, 7, 50, 3), (1, 2, None, None, 3), (1, 3, None, 20, None), (1, None, 7, 5, 4), (1, 4, 7, 30, 5)],
+        [(2, 1, 7, 60, None), (2, 3, None, None, 3), (2, None, None, 6, None), (2, 4, 8, 30, 6), (0, 2, 9, 9, 9)],
+    ]
+    for batch in batches:
+        made = spark.createDataFrame(batch, "hour INT, visit_id BIGINT, dentist_id INT, cost INT, day INT")
+        made.selectExpr(
+            "make_timestamp(2025, 3, 10, hour, 0, 0) AS arrived_at", "visit_id", "2L AS patient_id", "dentist_id", "cost",
+            "'Cash' AS payment_method", "'x' AS visit_day", "make_date(2025, 3, day) AS visit_date",
+        ).coalesce(1).write.mode("append").parquet(landing)
+        S.run_to_end(S.latest_visit_stream(S.read_stream(spark, landing, "visit_feed")), table, f"{scratch}/c")
+        assert rows(table.read(), ["visit_date", "dentist_id", "visits", "revenue"]) == expected(S.STREAM_DAILY_REVENUE_SQL, landing)
+
+
 def test_patients_are_right_between_deliveries_and_after_a_repeated_batch(spark, small_dir, scratch):
     src, landing = ClinicSource(spark, small_dir), f"{scratch}/patient_changes"
     table = S.PatientTable(Warehouse(spark, f"{scratch}/tables"), src.current("patients").select(*PATIENT_COLUMNS), highest_patient_id(src))
