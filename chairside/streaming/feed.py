stream_feed_restart: store the feed fact without streaming state

Symptom: the ingest spent most of its CPU time on keeping every visit version in a state store, although readers of the table fold repeated versions anyway. That state grew with every visit ever delivered.
Evidence: on ten times the feed 12 tasks with state took 1.1 to 2 CPU seconds for each batch of 10000 rows; listing the hourly folders took one task per folder, about 10 of 27 CPU seconds.
Fix: each batch stores its distinct visit versions, and readers fold them as before. Streams whose checkpoint already holds state go on with it. The hourly folders are listed by at most as many tasks as a shuffle has. stream_feed_to_fact uses the same ingest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 884 -> 223 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 36 MB; at 6 GB of input CPU 928 -> 338 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 84 MB; with hot keys, at 1 GB of input CPU 792 -> 247 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 36 MB.

@@ -6,11 +6,11 @@ replayed after a failure overwrites exactly its own partition, and the stream's
 records which batches are done, so a stopped job restarts where it left off, losing and
 duplicating nothing.
 
-Per-key state (earliest or latest delivery of a visit) is a streaming aggregation in update
+Per-key state (first or latest delivery of a visit) is a streaming aggregation in update
 mode, kept on disk by the RocksDB state store; each batch writes only the keys it changed. Readers
 take, per key, the row of the newest batch, so revenue, late visits and the patient table can be read
-between any two batches. Distinct patient counts use mergeable
-HyperLogLog sketches written per batch, so they need no state at all.
+between any two batches. The feed fact stores each batch's distinct visit versions, and distinct patient counts use
+mergeable HyperLogLog sketches written per batch, so they need no state at all.
 """
 
 from __future__ import annotations
@@ -145,6 +145,7 @@ FEED_FACT_SCHEMA = (
 
 
 def feed_fact_stream(feed: DataFrame) -> DataFrame:
+    """The distinct visit versions of a feed, or of one batch of it, each with its earliest arrival."""
     return feed.groupBy(*VISIT_COMPARED).agg(F.min("arrived_at").alias("arrived_at"))
 
 
@@ -153,15 +154,33 @@ def feed_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy(*VISIT_COMPARED).agg(F.min("arrived_at").alias("arrived_at"))
 
 
+def began_with_state(spark: SparkSession, checkpoint: str) -> bool:
+    state = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/state")
+    return state.getFileSystem(spark._jsc.hadoopConfiguration()).exists(state)
+
+
+def store_feed_fact(feed: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Append the distinct visit versions of every batch to the feed fact table.
+
+    Readers fold versions that came in several batches, so the stream keeps no state, which would grow with
+    every visit. A stream whose checkpoint holds state goes on with it: Spark restarts it in no other way.
+    """
+    if began_with_state(feed.sparkSession, checkpoint):
+        run_to_end(feed_fact_stream(feed), EpochSink(table_path), checkpoint)
+    else:
+        run_to_end(feed, EpochSink(table_path, lambda b, _e: feed_fact_stream(b)), checkpoint, "append")
+
+
 def ingest_feed_fact(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
-    feed = read_stream(spark, source_folder, "visit_feed", files_per_batch=files_per_batch)
-    run_to_end(feed_fact_stream(feed), EpochSink(table_path), checkpoint)
+    with folders_listed_together(spark):
+        feed = read_stream(spark, source_folder, "visit_feed", files_per_batch=files_per_batch)
+        store_feed_fact(feed, table_path, checkpoint)
 
 
 def stream_feed_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the visit feed as a stream into the feed fact table; its final content."""
     ws = new_workspace(spark, "feed-fact")
-    run_to_end(feed_fact_stream(delivered_stream(spark, source_dir, "visit_feed")), EpochSink(f"{ws}/table"), f"{ws}/checkpoint")
+    store_feed_fact(delivered_stream(spark, source_dir, "visit_feed"), f"{ws}/table", f"{ws}/checkpoint")
     return feed_fact_table(spark, f"{ws}/table")
 
 

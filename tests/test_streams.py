@@ -44,6 +44,24 @@ def test_restart_job_matches_single_run(spark, small_dir):
     assert ok, msg
 
 
+def test_feed_fact_folds_repeats_of_several_batches_without_state(spark, scratch):
+    landing, table, checkpoint = f"{scratch}/visit_feed", f"{scratch}/table", f"{scratch}/c"
+    # Deliveries made up for this test: (hour, visit, cost, day); the second batch repeats visits earlier, later and changed.
+    batches = [
+        [(5, 1, 50, 3), (5, 1, 50, 3), (5, 2, None, None), (5, None, 7, 4), (5, 3, 8, 4)],
+        [(2, 1, 50, 3), (9, 2, None, None), (2, None, 7, 4), (9, 3, 9, 4), (9, 4, 1, 4)],
+    ]
+    for batch in batches:
+        spark.createDataFrame(batch, "hour INT, visit_id BIGINT, cost INT, day INT").selectExpr(
+            "make_timestamp(2025, 3, 10, hour, 0, 0) AS arrived_at", "visit_id", "2L AS patient_id", "CAST(NULL AS INT) AS dentist_id", "cost",
+            "'Cash' AS payment_method", "'x' AS visit_day", "make_date(2025, 3, day) AS visit_date",
+        ).write.mode("append").parquet(landing)
+        S.ingest_feed_fact(spark, landing, table, checkpoint)
+        found = S.feed_fact_table(spark, table).selectExpr("visit_id", "cost", "visit_date", "unix_micros(arrived_at) AS at")
+        assert rows(found, found.columns) == expected(f"SELECT visit_id, cost, visit_date, epoch_us(arrived_at) FROM ({S.FEED_FACT_SQL})", landing)
+    assert Path(f"{checkpoint}/commits").exists() and not Path(f"{checkpoint}/state").exists()
+
+
 def test_sketch_estimate_within_five_percent(spark, mid_dir):
     est = {r.visit_date: (r.visits, r.patients_est) for r in S.approx_feed_patients_per_day(spark, mid_dir).collect()}
     feed = ClinicSource(spark, mid_dir).feed()
