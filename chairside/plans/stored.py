@@ -39,11 +39,12 @@ def open_tables(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     The stored warehouse is only read.
     """
     wh = Warehouse(spark, root)
+    live = wh.live_tables()
     for layer, tables in LAYERS.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for table, schema in tables.items():
             by = None if layer == "staging" else CLOSED_ON if table in HISTORY_TABLES else "load_date"
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {wh.select_text(layer, table, schema, by)}")
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {wh.select_text(layer, table, schema, by, live.get((layer, table), {}))}")
     return [(layer, table) for layer, tables in LAYERS.items() for table in tables]
 
 
@@ -52,7 +53,8 @@ def create_tables(wh: Warehouse) -> list[tuple[str, str]]:
 
     Tables that exist keep their rows, so this can run before every load.
     """
-    missing = [(layer, table) for layer in ("raw", "dwh") for table in LAYERS[layer] if not wh.live_days(layer, table)]
+    stored = wh.live_tables()
+    missing = [(layer, table) for layer in ("raw", "dwh") for table in LAYERS[layer] if (layer, table) not in stored]
     for layer, table in missing:
         nothing = wh.spark.createDataFrame([], LAYERS[layer][table])
         if table in HISTORY_TABLES:

@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,25 @@ def in_parallel(actions: list[Callable[[], object]]) -> None:
             f.result()
 
 
+def live_folders(commits: list[Row]) -> dict[str, list[dt.date] | None]:
+    """Folders holding current rows of a table, from its rows in the log; None stands for all of a folder's days."""
+    rows = sorted(commits, key=lambda r: r.seq)
+    newest = {r.load_date: r.location for r in rows if r.load_date}
+    found: dict[str, list[dt.date] | None] = {r.location: None for r in rows if r.load_date is None}
+    for location in {r.location for r in rows if r.load_date}:
+        live = sorted(d for d, at in newest.items() if at == location)
+        if live:
+            found[location] = None if len(live) == sum(r.location == location for r in rows) else live
+    return found
+
+
+def shared_buckets(locations: Iterable[str]) -> int | None:
+    """The number of buckets that all these folders of a table share; None if they differ or have none."""
+    found = {re.search(r"run=b(\d+)-", location) for location in locations}
+    numbers = {m and int(m[1]) for m in found}
+    return numbers.pop() if len(numbers) == 1 else None
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, listener: Callable[[str], None] | None = None):
         self.spark = spark
@@ -150,15 +169,9 @@ class Warehouse:
         self._append_log([(layer, table, location, None)])
         self._notify(f"{layer}.{table}")
 
-    def _buckets(self, layer: str, table: str) -> int | None:
-        """The number of buckets that all current folders of a table share; None if they differ or have none."""
-        found = {re.search(r"run=b(\d+)-", location) for location in self.live_days(layer, table)}
-        numbers = {m and int(m[1]) for m in found}
-        return numbers.pop() if len(numbers) == 1 else None
-
     def _write_buckets(self, layer: str, table: str, df: DataFrame, column: str) -> str:
         """Write to a new folder with one file per bucket and day; the first write decides how many buckets there are."""
-        buckets = self._buckets(layer, table) or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = shared_buckets(self.live_days(layer, table)) or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         run = uuid.uuid4().hex
         location, name = f"{self.path(layer, table)}/run=b{buckets}-{time.time_ns()}-{run[:8]}", f"written_{run}"
         writer = df.repartition(buckets, column).write.partitionBy("load_date").bucketBy(buckets, column).sortBy(column)
@@ -175,7 +188,8 @@ class Warehouse:
         Spark knows buckets from its catalog only, so the folder is registered there, once per warehouse. A table
         whose folders do not share their buckets is read as usual.
         """
-        buckets, live = self._buckets(layer, table), sorted(self.live_days(layer, table))
+        live = sorted(self.live_days(layer, table))
+        buckets = shared_buckets(live)
         if buckets is None:
             return self.by_day(layer, table, schema)
         name = f"{layer}_{table}_{zlib.crc32(self.root.encode()):08x}"
@@ -209,14 +223,15 @@ class Warehouse:
     def live_days(self, layer: str, table: str) -> dict[str, list[dt.date] | None]:
         """Folders holding current rows of a table that grows by load day; None stands for all of a folder's days."""
         log = self._read_log()
-        rows = [] if log is None else log.where((F.col("layer") == layer) & (F.col("table") == table)).orderBy("seq").collect()
-        newest = {r.load_date: r.location for r in rows if r.load_date}
-        found: dict[str, list[dt.date] | None] = {r.location: None for r in rows if r.load_date is None}
-        for location in {r.location for r in rows if r.load_date}:
-            live = sorted(d for d, at in newest.items() if at == location)
-            if live:
-                found[location] = None if len(live) == sum(r.location == location for r in rows) else live
-        return found
+        return live_folders([] if log is None else log.where((F.col("layer") == layer) & (F.col("table") == table)).collect())
+
+    def live_tables(self) -> dict[tuple[str, str], dict[str, list[dt.date] | None]]:
+        """``live_days`` of every table that was written, from one read of the log."""
+        log = self._read_log()
+        commits: dict[tuple[str, str], list[Row]] = {}
+        for r in [] if log is None else log.where(F.col("layer") != "_load").collect():
+            commits.setdefault((r.layer, r.table), []).append(r)
+        return {key: live_folders(rows) for key, rows in commits.items()}
 
     def by_day(self, layer: str, table: str, schema: str, by: str = "load_date") -> DataFrame:
         """All rows of a table that is stored by day; empty if nothing was written yet."""
@@ -234,8 +249,11 @@ class Warehouse:
         return rows.select(*columns)
 
     # -- reading with SQL, and forgetting ----------------------------------------------------
-    def select_text(self, layer: str, table: str, schema: str, by: str | None) -> str:
-        """SQL that reads a table's current rows straight from where they are stored; ``by`` is its day column, if any."""
+    def select_text(self, layer: str, table: str, schema: str, by: str | None, live: dict[str, list[dt.date] | None] | None = None) -> str:
+        """SQL that reads a table's current rows straight from where they are stored; ``by`` is its day column, if any.
+
+        ``live`` are the table's ``live_days``, if the caller has read them already.
+        """
         fields = StructType.fromDDL(schema)
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
         empty = f"SELECT {nothing} WHERE false"
@@ -243,8 +261,8 @@ class Warehouse:
         if by is None:
             location = self._current_locations().get((layer, table))
             return f"SELECT {columns} FROM parquet.`{location}`" if location else empty
-        live = self.live_days(layer, table)
-        if not live or not self.spark.read.schema(schema).parquet(*live).inputFiles():
+        live = self.live_days(layer, table) if live is None else live
+        if not live or not self.spark.read.schema(schema).option("basePath", self.path(layer, table)).parquet(*live).inputFiles():
             return empty
         runs = []
         for location, days in live.items():

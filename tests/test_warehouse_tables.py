@@ -79,6 +79,23 @@ def test_tables_are_created_once(spark, small_dir, scratch):
     assert stored.create_tables(wh) == [] and {t: loads.dwh(wh, t).count() for t in before} == before and before["dim_patients"]
 
 
+def test_one_read_of_the_log_finds_every_table(spark, small_dir, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    assert wh.live_tables() == {} and len(stored.create_tables(wh)) == 8
+    for day in ("2025-03-10", "2025-03-11", "2025-03-11"):
+        loads.run_daily(ClinicSource(spark, small_dir), wh, day)
+    live = wh.live_tables()
+    assert len(live) == 12 and live == {key: wh.live_days(*key) for key in live}
+
+    reads, read_log = [], Warehouse._read_log
+    monkeypatch.setattr(Warehouse, "_read_log", lambda self: reads.append(self) or read_log(self))
+    assert stored.create_tables(wh) == [] and len(reads) == 1
+    session = spark.newSession()
+    stored.open_tables(session, scratch)
+    assert len(reads) == 3, "once for the tables stored by day, once for those written whole"
+    assert session.table("raw.visits").count() == loads.raw(wh, "visits").count() > 0
+
+
 def test_seeding_keeps_stored_dentists(spark, small_dir, scratch):
     src, wh = ClinicSource(spark, small_dir), Warehouse(spark, scratch)
     master = feeds.store_master_dentists(src, wh)
